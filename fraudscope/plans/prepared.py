@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope import schema as S
 from fraudscope.operators import prepare as P
+from fraudscope.operators.sql_view import query
 from fraudscope.sources.tables import card_txns
 
 
@@ -149,3 +150,25 @@ SELECT card_number, date, time_hour, time_minute, time_second, amount, card_pres
        distance_from_home, high_risk_merchant, transaction_hour, weekend_transaction, is_fraud
 FROM prepared
 """
+
+
+# A caller's statement over the prepared rows bound to the view ``transactions``: label
+# totals per channel.
+CHANNEL_LABEL_TOTALS_STATEMENT = """
+SELECT channel, count(*) AS txn_count, sum(is_fraud) AS fraud_count
+FROM transactions
+GROUP BY channel
+"""
+
+
+def sql_view_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run a SQL statement against the prepared rows bound to the view ``transactions``."""
+    return query(prepare_transactions(spark, tables_dir), CHANNEL_LABEL_TOTALS_STATEMENT)
+
+
+SQL_VIEW_QUERY_SQL = f"""
+WITH transactions AS ({PREPARED_SQL})
+SELECT channel, count(*) AS txn_count, CAST(sum(is_fraud) AS BIGINT) AS fraud_count
+FROM transactions
+GROUP BY channel
+"""
