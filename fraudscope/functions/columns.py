@@ -84,3 +84,21 @@ def split_bucket(id_col: str | Column, seed: int = 42) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, with 0/0 (or any zero denominator) counted as 0."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
+
+
+def _wall_clock_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_instant(ts: str | Column) -> Column:
+    """A wall-clock timestamp (no zone) as the instant with the same UTC reading.
+
+    Exact to the microsecond and independent of the session time zone; streaming
+    watermarks and windows need an instant.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _wall_clock_epoch(), col(ts)))
+
+
+def instant_wall_clock(ts: str | Column) -> Column:
+    """The inverse of ``wall_clock_instant``: an instant back to its UTC wall-clock reading."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(ts)), _wall_clock_epoch())

@@ -48,19 +48,25 @@ def fraud_by_location(raw: DataFrame) -> DataFrame:
     )
 
 
+def fraud_amount_totals(raw: DataFrame) -> DataFrame:
+    """Exact fraud total ``_total`` per country and currency (six decimals, no conversion)."""
+    return fraud_only(raw).groupBy("country", "currency").agg(F.sum(C.exact_amount("amount")).alias("_total"))
+
+
+def fraud_amount_report(totals: DataFrame) -> DataFrame:
+    """Totals as money text, largest numeric total first, ties by country and currency."""
+    keys = ["country", "currency"]
+    return totals.orderBy(F.col("_total").desc_nulls_last(), *_asc(*keys)).select(
+        *keys, C.money_text("_total").alias("sum_amount")
+    )
+
+
 def fraud_amount_by_country(raw: DataFrame) -> DataFrame:
     """Fraud total per country and currency as money text, largest numeric total first.
 
     Amounts are summed exactly at six decimals and never converted between currencies.
     """
-    keys = ["country", "currency"]
-    return (
-        fraud_only(raw)
-        .groupBy(*keys)
-        .agg(F.sum(C.exact_amount("amount")).alias("_total"))
-        .orderBy(F.col("_total").desc_nulls_last(), *_asc(*keys))
-        .select(*keys, C.money_text("_total").alias("sum_amount"))
-    )
+    return fraud_amount_report(fraud_amount_totals(raw))
 
 
 def fraud_by_channel_device(raw: DataFrame) -> DataFrame:
@@ -74,19 +80,23 @@ def fraud_by_channel_device(raw: DataFrame) -> DataFrame:
     )
 
 
+def fraud_customer_counts(raw: DataFrame) -> DataFrame:
+    """Fraud row ``count`` per customer."""
+    return fraud_only(raw).groupBy("customer_id").agg(F.count(F.lit(1)).alias("count"))
+
+
+def top_customers_report(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest ``count``, ties by customer id (null first)."""
+    return counts.orderBy(F.col("count").desc(), F.col("customer_id").asc_nulls_first()).limit(k)
+
+
 def top_fraud_customers(raw: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the most fraud rows, ties by customer id (null first).
 
     Planned as a partial aggregate, a shuffle by customer and a bounded top-k: no task ever
     holds more than ``k`` rows per partition for the final ordering.
     """
-    return (
-        fraud_only(raw)
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .orderBy(F.col("count").desc(), F.col("customer_id").asc_nulls_first())
-        .limit(k)
-    )
+    return top_customers_report(fraud_customer_counts(raw), k)
 
 
 def daily_fraud_summary(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ Parquet scan, so a table laid out by ingest time reads only that period's files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.operators.prepare import prepare
@@ -41,6 +41,11 @@ def read_prepared_current(spark: SparkSession, root: str) -> DataFrame:
     return versioned.read_current(spark, root, KEY, VERSION)
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal (no time zone is applied to it)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def ingest_periods(raw: DataFrame, unit: str = "week") -> list:
     """Start times of the ingest periods present in ``raw`` (a few values, one per period)."""
     starts = raw.select(F.date_trunc(unit, VERSION).alias("start")).distinct().orderBy("start")
@@ -59,9 +64,9 @@ def upsert_in_batches(
     applied = []
     for i, start in enumerate(starts):
         batch_id = start.strftime("%Y%m%dT%H%M%S")
-        period = F.col(VERSION) >= F.lit(start)
+        period = F.col(VERSION) >= ntz_literal(start)
         if i + 1 < len(starts):
-            period = period & (F.col(VERSION) < F.lit(starts[i + 1]))
+            period = period & (F.col(VERSION) < ntz_literal(starts[i + 1]))
         if apply_prepared_batch(spark, root, raw.where(period), batch_id):
             applied.append(batch_id)
     return applied

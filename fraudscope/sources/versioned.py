@@ -62,12 +62,27 @@ def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(r[0] for r in markers.select(column).distinct().collect())
 
 
-def _marker(spark: SparkSession, column: str, value: str) -> DataFrame:
-    return spark.createDataFrame([(value,)], f"{column} string").withColumn(
+def _marker(spark: SparkSession, column: str, value: str, has_data: bool = True) -> DataFrame:
+    return spark.createDataFrame([(value, has_data)], f"{column} string, has_data boolean").withColumn(
         "committed_at", F.current_timestamp()
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _batches_with_data(spark: SparkSession, root: str, batch_ids: list[str]) -> list[str]:
+    """The given committed batches that wrote rows (an empty batch writes no folder)."""
+    if not batch_ids:
+        return []
+    markers = spark.read.schema(f"has_data boolean, {BATCH_COLUMN} string").parquet(join_path(root, "commits"))
+    with_rows = {r[0] for r in markers.where(F.col("has_data")).select(BATCH_COLUMN).collect()}
+    return [b for b in batch_ids if b in with_rows]
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
     """Ids of the batches whose records are complete (sorted)."""
     return _partition_values(spark, join_path(root, "commits"), BATCH_COLUMN)
@@ -82,6 +97,43 @@ def _write_partition(df: DataFrame, path: str, column: str) -> None:
     )
 
 
+def append_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str | int) -> bool:
+    """Append ``batch`` to the log at ``root`` once. Returns False when it was already there.
+
+    The log keeps every row of every committed batch (no reduction); ``read_log`` reads it.
+    """
+    batch_id = str(batch_id)
+    if batch_id in committed_batches(spark, root):
+        return False
+    base = join_path(root, "batches")
+    _write_partition(batch.withColumn(BATCH_COLUMN, F.lit(batch_id)), base, BATCH_COLUMN)
+    has_data = _exists(spark, join_path(base, f"{BATCH_COLUMN}={batch_id}"))
+    _write_partition(_marker(spark, BATCH_COLUMN, batch_id, has_data), join_path(root, "commits"), BATCH_COLUMN)
+    return True
+
+
+def read_log(
+    spark: SparkSession, root: str, schema: str | None = None, keep_batch: bool = False
+) -> DataFrame:
+    """Every row of the committed batches of the log at ``root``.
+
+    With no committed batch the result is empty and needs ``schema`` (a DDL string).
+    """
+    done = _batches_with_data(spark, root, committed_batches(spark, root))
+    if not done:
+        if schema is None:
+            raise ValueError(f"no committed rows under {root}")
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("string")) if keep_batch else empty
+    base = join_path(root, "batches")
+    folders = [join_path(base, f"{BATCH_COLUMN}={b}") for b in done]
+    reader = spark.read.option("basePath", base)
+    if schema is not None:
+        reader = reader.schema(f"{schema}, {BATCH_COLUMN} string")
+    data = reader.parquet(*folders)
+    return data if keep_batch else data.drop(BATCH_COLUMN)
+
+
 def apply_batch(
     spark: SparkSession,
     root: str,
@@ -95,13 +147,7 @@ def apply_batch(
     Within the batch only the newest record per key is kept, so repeats and superseded
     re-sends never reach storage.
     """
-    batch_id = str(batch_id)
-    if batch_id in committed_batches(spark, root):
-        return False
-    reduced = latest_per_key(batch, key, version).withColumn(BATCH_COLUMN, F.lit(batch_id))
-    _write_partition(reduced, join_path(root, "batches"), BATCH_COLUMN)
-    _write_partition(_marker(spark, BATCH_COLUMN, batch_id), join_path(root, "commits"), BATCH_COLUMN)
-    return True
+    return append_batch(spark, root, latest_per_key(batch, key, version), batch_id)
 
 
 def _latest_snapshot(spark: SparkSession, root: str) -> tuple[str | None, set[str]]:
@@ -127,7 +173,7 @@ def read_current(
     if not done:
         raise ValueError(f"no committed batch under {root}")
     snap_id, covered = _latest_snapshot(spark, root)
-    pending = [b for b in done if b not in covered]
+    pending = _batches_with_data(spark, root, [b for b in done if b not in covered])
     parts = []
     if snap_id is not None:
         parts.append(spark.read.parquet(join_path(root, "snapshots", f"{SNAPSHOT_COLUMN}={snap_id}")))
@@ -135,6 +181,8 @@ def read_current(
         base = join_path(root, "batches")
         folders = [join_path(base, f"{BATCH_COLUMN}={b}") for b in pending]
         parts.append(spark.read.option("basePath", base).parquet(*folders).drop(BATCH_COLUMN))
+    if not parts:
+        raise ValueError(f"no committed rows under {root}")
     current = parts[0]
     for p in parts[1:]:
         current = current.unionByName(p)
