@@ -1,13 +1,14 @@
 """Operators with no SQL statement, checked against brute force on rows built here."""
 
 import collections
+import math
 import random
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from fraudscope.operators import approx, feed, metrics, models
+from fraudscope.operators import approx, charts, feed, metrics, models
 from fraudscope.operators import features as FT
 from fraudscope.sources import versioned
 
@@ -27,6 +28,63 @@ def test_heavy_hitters_stay_within_the_bound_on_a_hot_key(spark):
         assert true[row["key"]] - bound <= row["est_count"] <= true[row["key"]]
 
 
+def _pearson(xs, ys):
+    """Textbook two-pass Pearson correlation in Python over the rows with both values."""
+    pts = [(x, y) for x, y in zip(xs, ys) if x is not None and y is not None]
+    if len(pts) < 2:
+        return None
+    px, py = [p[0] for p in pts], [p[1] for p in pts]
+    if min(px) == max(px) or min(py) == max(py):
+        return None
+    mx, my = math.fsum(px) / len(px), math.fsum(py) / len(py)
+    sxy = math.fsum((x - mx) * (y - my) for x, y in pts)
+    sxx = math.fsum((x - mx) ** 2 for x in px)
+    syy = math.fsum((y - my) ** 2 for y in py)
+    return sxy / math.sqrt(sxx * syy)
+
+
+def test_correlation_matrix_matches_brute_force_across_tasks_and_batches(spark):
+    rng = random.Random(11)
+    rows = []
+    for k in range(3000):
+        card = 4_000_000_000_000_000 + rng.randint(0, 10**6)  # huge mean, small spread
+        amount = None if k % 7 == 0 else rng.gauss(50, 20)
+        hour = None if k % 11 == 0 else rng.randint(0, 23)
+        lone = 3.5 if k == 17 else None  # one value only
+        rows.append((card, amount, hour, 2.0, lone, (amount or 0.0) * 2 + rng.random()))
+    rows += rows[:40]  # repeated rows count each time
+    cols = ["card", "amount", "hour", "constant", "lone", "linked"]
+    df = spark.createDataFrame(rows, "card long, amount double, hour int, constant double, lone double, linked double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "250")
+    try:
+        got = charts.correlation_matrix(df.repartition(5), cols).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [(r["col_a"], r["col_b"]) for r in got] == [(a, b) for a in cols for b in cols]
+    values = {c: [float(r[k]) if r[k] is not None else None for r in rows] for k, c in enumerate(cols)}
+    for r in got:
+        want = _pearson(values[r["col_a"]], values[r["col_b"]])
+        if want is None:
+            assert r["corr"] is None, r
+        elif r["col_a"] == r["col_b"]:
+            assert r["corr"] == 1.0
+        else:
+            assert r["corr"] == pytest.approx(want, abs=1e-9), r
+    cells = {(r["col_a"], r["col_b"]): r["corr"] for r in got}
+    assert all(cells[(a, b)] == cells[(b, a)] for a in cols for b in cols)
+
+
+def test_correlation_matrix_keeps_nan_and_an_empty_input(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (float("nan"), 3.0), (3.0, 5.0)], "x double, y double")
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in charts.correlation_matrix(df, ["x", "y"]).collect()}
+    assert math.isnan(got[("x", "y")]) and math.isnan(got[("y", "x")])
+    # NaN sorts above every number in Spark, so this keeps the NaN row alone: one row, all null.
+    single = charts.correlation_matrix(df.where("x > 100"), ["x", "y"]).collect()
+    assert len(single) == 4 and all(r["corr"] is None for r in single)
+    empty = charts.correlation_matrix(df.where("y > 100"), ["x", "y"]).collect()
+    assert empty == []
+
+
 def test_approx_quantiles_are_within_rank_error(spark):
     rows = [("A", False, float(v)) for v in range(1, 1001)] + [("A", True, None), ("B", True, 5.0)]
     raw = spark.createDataFrame(rows, "country string, is_fraud boolean, amount double")
