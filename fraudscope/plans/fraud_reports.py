@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudscope import schema as S
 from fraudscope.operators import invariants as INV
 from fraudscope.operators import reports as R
+from fraudscope.operators import trends as T
 from fraudscope.operators import versions as V
 from fraudscope.sources.tables import card_txns
 
@@ -75,6 +76,16 @@ def report_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return INV.report_invariants(card_txns(spark, tables_dir))
 
 
+def fraud_rate_by_hour_and_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate per hour of day and channel, each transaction once in its current version."""
+    return T.fraud_rate_by_hour_and_channel(card_txns(spark, tables_dir))
+
+
+def merchant_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly fraud rate per merchant category with its change from the week before."""
+    return T.merchant_fraud_trend(card_txns(spark, tables_dir))
+
+
 CLASS_BALANCE_SQL = """
 SELECT is_fraud, count(*) AS count FROM card_txns GROUP BY is_fraud
 """
@@ -177,3 +188,38 @@ UNION ALL SELECT 'rows_vs_class_balance', rows, rows, true FROM n
 UNION ALL SELECT 'rows_vs_counts_by_day', rows, rows, true FROM n
 ORDER BY 1
 """
+
+_CURRENT_RATE_BODY = """
+  count(*) AS txn_count,
+  count(is_fraud) AS labelled_count,
+  count(*) FILTER (WHERE is_fraud) AS fraud_count,
+  CAST(count(*) FILTER (WHERE is_fraud) AS DOUBLE) / NULLIF(count(is_fraud), 0) AS fraud_rate
+"""
+
+_CURRENT_SQL = """
+SELECT * FROM card_txns
+QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC) = 1
+"""
+
+FRAUD_RATE_BY_HOUR_AND_CHANNEL_SQL = f"""
+WITH cur AS ({_CURRENT_SQL})
+SELECT CAST(hour("timestamp") AS INTEGER) AS time_hour, channel, {_CURRENT_RATE_BODY}
+FROM cur
+GROUP BY 1, 2
+ORDER BY time_hour NULLS FIRST, channel NULLS FIRST
+"""
+
+MERCHANT_FRAUD_TREND_SQL = f"""
+WITH cur AS ({_CURRENT_SQL}),
+weekly AS (
+  SELECT merchant_category, CAST(date_trunc('week', "timestamp") AS DATE) AS week_start,
+         {_CURRENT_RATE_BODY}
+  FROM cur GROUP BY 1, 2
+)
+SELECT w.*, p.fraud_rate AS prev_fraud_rate, w.fraud_rate - p.fraud_rate AS rate_change
+FROM weekly w
+LEFT JOIN weekly p
+  ON p.merchant_category IS NOT DISTINCT FROM w.merchant_category
+ AND p.week_start = w.week_start - INTERVAL 7 DAY
+ORDER BY w.merchant_category NULLS FIRST, w.week_start NULLS FIRST
+"""
