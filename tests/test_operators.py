@@ -173,6 +173,50 @@ def test_classifiers_learn_a_separable_rule(spark):
         assert acc > 0.9, (kind, acc)
 
 
+
+def test_calibration_table_matches_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(rng.random(), float(rng.random() < 0.3)) for _ in range(1500)]
+    # band edges, the closed top end, and rows that must be left out
+    rows += [(0.0, 1.0), (0.1, 0.0), (0.5, 1.0), (0.9, 0.0), (1.0, 1.0), (1.0, 1.0)]
+    rows += [(None, 1.0), (0.4, None), (float("nan"), 0.0)]
+    scored = spark.createDataFrame(rows, "probability double, is_fraud double").repartition(4)
+    got = [r.asDict() for r in metrics.calibration_table(scored).collect()]
+    bands = collections.defaultdict(list)
+    for p, y in rows:
+        if p is None or y is None or math.isnan(p):
+            continue
+        bands[min(int(math.floor(p * 10)), 9)].append((p, y))
+    assert [r["band"] for r in got] == sorted(bands)
+    for r in got:
+        members = bands[r["band"]]
+        assert r["lower"] == pytest.approx(r["band"] / 10) and r["upper"] == pytest.approx((r["band"] + 1) / 10)
+        assert r["txn_count"] == len(members)
+        assert r["fraud_count"] == sum(1 for _, y in members if y == 1.0)
+        assert r["mean_probability"] == pytest.approx(math.fsum(p for p, _ in members) / len(members))
+        assert r["observed_rate"] == pytest.approx(r["fraud_count"] / len(members))
+    assert sum(r["txn_count"] for r in got) == len(rows) - 3
+
+
+def test_feature_weights_single_out_the_feature_that_decides(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(3000):
+        a, b, c = rng.uniform(-1, 1), rng.uniform(-1, 1), rng.uniform(-1, 1)
+        rows.append((i, a, b, c, float(b + 0.1 * rng.gauss(0, 1) > 0.3)))
+    df = spark.createDataFrame(rows, "txn_id long, a double, b double, c double, is_fraud double")
+    train = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
+    names = ["a", "b", "c"]
+    lr = models.feature_weights(models.fit(train, "logistic_regression"), names, "logistic_regression")
+    rf = models.feature_weights(models.fit(train, "random_forest"), names, "random_forest")
+    coef = {f: v for _, w, _, f, v in lr if w == "coefficient"}
+    assert [(w, k) for _, w, k, _, _ in lr] == [("coefficient", 0), ("coefficient", 1), ("coefficient", 2), ("intercept", -1)]
+    assert coef["b"] > 0 and abs(coef["b"]) > 5 * max(abs(coef["a"]), abs(coef["c"]))
+    imp = {f: v for _, _, _, f, v in rf}
+    assert all(v >= 0 for v in imp.values()) and sum(imp.values()) == pytest.approx(1.0)
+    assert imp["b"] > 0.8
+
+
 HEADER = (
     "transaction_id,customer_id,card_number,timestamp,merchant_category,merchant_type,merchant,"
     "amount,currency,country,city,city_size,card_type,card_present,device,channel,"
