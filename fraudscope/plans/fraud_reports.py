@@ -12,6 +12,7 @@ from fraudscope import schema as S
 from fraudscope.operators import invariants as INV
 from fraudscope.operators import reports as R
 from fraudscope.operators import trends as T
+from fraudscope.operators import velocity as VE
 from fraudscope.operators import versions as V
 from fraudscope.sources.tables import card_txns
 
@@ -86,6 +87,11 @@ def merchant_fraud_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.merchant_fraud_trend(card_txns(spark, tables_dir))
 
 
+def customer_velocity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with five or more transactions within one hour at some point."""
+    return VE.customer_velocity_flags(card_txns(spark, tables_dir), threshold=5)
+
+
 CLASS_BALANCE_SQL = """
 SELECT is_fraud, count(*) AS count FROM card_txns GROUP BY is_fraud
 """
@@ -223,3 +229,23 @@ LEFT JOIN weekly p
  AND p.week_start = w.week_start - INTERVAL 7 DAY
 ORDER BY w.merchant_category NULLS FIRST, w.week_start NULLS FIRST
 """
+
+CUSTOMER_VELOCITY_FLAGS_SQL = f"""
+WITH cur AS ({_CURRENT_SQL}),
+r AS (
+  SELECT customer_id, "timestamp" AS txn_time,
+         count(*) OVER (PARTITION BY customer_id ORDER BY "timestamp"
+                        RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS n1h
+  FROM cur WHERE customer_id IS NOT NULL AND "timestamp" IS NOT NULL
+),
+c AS (
+  SELECT customer_id, count(*) AS txn_count, max(n1h) AS max_count_1h,
+         count(*) FILTER (WHERE n1h >= 5) AS burst_txns
+  FROM r GROUP BY customer_id
+)
+SELECT c.customer_id, c.txn_count, c.max_count_1h,
+       (SELECT min(txn_time) FROM r WHERE r.customer_id = c.customer_id AND r.n1h = c.max_count_1h) AS first_peak_at,
+       c.burst_txns
+FROM c WHERE c.max_count_1h >= 5
+ORDER BY c.max_count_1h DESC, c.customer_id
+"""

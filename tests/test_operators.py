@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from fraudscope.operators import approx, charts, feed, metrics, models
+from fraudscope.operators import approx, charts, feed, metrics, models, velocity
 from fraudscope.operators import features as FT
 from fraudscope.sources import versioned
 
@@ -217,6 +217,61 @@ def test_feature_weights_single_out_the_feature_that_decides(spark):
     assert imp["b"] > 0.8
 
 
+
+def test_rolling_hour_counts_match_brute_force_on_a_hot_customer(spark):
+    import datetime as dt
+
+    rng = random.Random(9)
+    base = dt.datetime(2024, 3, 1)
+    rows, txn = [], 0
+    ingested = dt.datetime(2024, 5, 1)
+    for cust, n, spread in [("CUST_HOT", 1200, 20), ("CUST_B", 60, 30), ("CUST_C", 5, 2000)]:
+        for _ in range(n):
+            txn += 1
+            at = base + dt.timedelta(seconds=rng.randint(0, spread * 3600))
+            rows.append((txn, cust, at, ingested))
+    hot_at = base + dt.timedelta(hours=3)
+    rows += [(txn + 1, "CUST_D", hot_at, ingested), (txn + 2, "CUST_D", hot_at, ingested)]  # same time
+    rows.append((txn + 3, "CUST_D", hot_at + dt.timedelta(hours=1), ingested))  # exactly one hour later
+    rows.append((txn + 4, "CUST_D", hot_at + dt.timedelta(hours=1, microseconds=1), ingested))
+    rows += rows[:30]  # double deliveries count once
+    # a re-sent transaction moved to another customer: only its newer record counts
+    rows.append((1, "CUST_C", base, ingested + dt.timedelta(days=1)))
+    rows += [(txn + 5, None, base, ingested), (txn + 6, "CUST_C", None, ingested)]
+    raw = spark.createDataFrame(rows, "txn_id long, customer_id string, timestamp timestamp_ntz, ingested_at timestamp_ntz")
+
+    got = {(r["customer_id"], r["at"]): (r["txns"], r["count_1h"])
+           for r in velocity.rolling_hour_counts(raw, partitions=7).collect()}
+
+    current = {}
+    for t, c, at, ing in rows:
+        if t not in current or ing > current[t][2]:
+            current[t] = (c, at, ing)
+    by_customer = collections.defaultdict(list)
+    for c, at, _ in current.values():
+        if c is not None and at is not None:
+            by_customer[c].append(at)
+    want = {}
+    for c, times in by_customer.items():
+        for at in set(times):
+            lo = at - dt.timedelta(hours=1)
+            want[(c, at)] = (times.count(at), sum(1 for x in times if lo <= x <= at))
+    assert got == want
+    assert want[("CUST_D", hot_at + dt.timedelta(hours=1))] == (1, 3)
+    assert want[("CUST_D", hot_at + dt.timedelta(hours=1, microseconds=1))] == (1, 2)
+
+    flags = velocity.customer_velocity_flags(raw, threshold=5, partitions=7).collect()
+    peaks = {c: max(n for (cc, _), (_, n) in want.items() if cc == c) for c in by_customer}
+    assert [r["customer_id"] for r in flags] == sorted(
+        [c for c in peaks if peaks[c] >= 5], key=lambda c: (-peaks[c], c)
+    )
+    for r in flags:
+        c = r["customer_id"]
+        assert r["txn_count"] == len(by_customer[c]) and r["max_count_1h"] == peaks[c]
+        assert r["first_peak_at"] == min(at for (cc, at), (_, n) in want.items() if cc == c and n == peaks[c])
+        assert r["burst_txns"] == sum(k for (cc, _), (k, n) in want.items() if cc == c and n >= 5)
+
+
 HEADER = (
     "transaction_id,customer_id,card_number,timestamp,merchant_category,merchant_type,merchant,"
     "amount,currency,country,city,city_size,card_type,card_present,device,channel,"
