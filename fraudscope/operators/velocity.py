@@ -51,9 +51,10 @@ def rolling_hour_counts(raw: DataFrame, partitions: int | None = None) -> DataFr
         .groupBy("customer_id", _epoch_micros("timestamp").alias("pos"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # Points are unique per (customer, time), so their probes are unique too.
     probes = points.select(
         "customer_id", (F.col("pos") - HOUR_MICROS).alias("pos"), F.lit(0).cast("long").alias("n")
-    ).distinct()
+    )
     marks = points.withColumn("kind", F.lit(1)).unionByName(probes.withColumn("kind", F.lit(0)))
 
     ranged = marks.repartitionByRange(parts, "customer_id", "pos", "kind").withColumn(
