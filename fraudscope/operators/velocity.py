@@ -25,6 +25,9 @@ Plan, chosen so that a customer holding a large share of all rows never lands in
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,56 +42,92 @@ def _epoch_micros(ts: str) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), C.col(ts))
 
 
-def rolling_hour_counts(raw: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``(customer_id, at, txns, count_1h)`` for every distinct (customer, transaction time):
-    ``txns`` transactions happened at ``at``, and ``count_1h`` of the customer's transactions
-    happened in [at - 1 hour, at]. Rows without a customer or a time are left out."""
-    spark = raw.sparkSession
+def _rolling_hour(points: DataFrame, keys: list[str], measures: list[str], partitions: int | None) -> DataFrame:
+    """Rolling one-hour totals of ``measures`` per ``keys``, for points unique per (keys, pos).
+
+    Returns ``(*keys, pos, *measures, *<measure>_1h)``: each point's own totals and the totals
+    of all points of the same keys with pos in [pos - 1 hour, pos].
+    """
+    spark = points.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    points = (
-        latest_versions(raw.select("txn_id", "ingested_at", "customer_id", "timestamp"))
-        .where(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("customer_id", _epoch_micros("timestamp").alias("pos"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    # Points are unique per (customer, time), so their probes are unique too.
+    types = {f.name: f.dataType for f in points.schema.fields}
+    # Points are unique per (keys, pos), so their probes are unique too.
     probes = points.select(
-        "customer_id", (F.col("pos") - HOUR_MICROS).alias("pos"), F.lit(0).cast("long").alias("n")
+        *keys, (F.col("pos") - HOUR_MICROS).alias("pos"), *[F.lit(0).cast(types[m]).alias(m) for m in measures]
     )
     marks = points.withColumn("kind", F.lit(1)).unionByName(probes.withColumn("kind", F.lit(0)))
 
-    ranged = marks.repartitionByRange(parts, "customer_id", "pos", "kind").withColumn(
-        "part", F.spark_partition_id()
-    )
-    within = Window.partitionBy("part", "customer_id").orderBy("pos", "kind").rowsBetween(
+    ranged = marks.repartitionByRange(parts, *keys, "pos", "kind").withColumn("part", F.spark_partition_id())
+    within = Window.partitionBy("part", *keys).orderBy("pos", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     # Range bounds come from a sample, so a recomputation could draw other bounds; the
     # running sums are written once to the shared checkpoint folder and every step below
     # reads that one copy. This also cuts the lineage if executors are lost later.
     checkpoint_root(spark)
-    local = ranged.withColumn("cum", F.sum("n").over(within)).checkpoint(eager=True)
-
-    # Rows of each customer in each partition, and what earlier partitions hold of it.
-    totals = local.groupBy("part", "customer_id").agg(F.sum("n").alias("part_n"))
-    earlier = Window.partitionBy("customer_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        totals.select("part", "customer_id", F.sum("part_n").over(earlier).alias("offset"))
-        .where(F.col("offset") > 0)
-    )
-    cum = local.join(F.broadcast(offsets), ["part", "customer_id"], "left").select(
-        "customer_id", "pos", "kind", "n", (F.col("cum") + F.coalesce("offset", F.lit(0))).alias("cum")
+    local = ranged.select("*", *[F.sum(m).over(within).alias(f"cum_{m}") for m in measures]).checkpoint(eager=True)
+
+    # What earlier partitions hold of each key; only keys that continue from an earlier
+    # partition are kept, at most one per partition.
+    totals = local.groupBy("part", *keys).agg(*[F.sum(m).alias(f"part_{m}") for m in measures])
+    earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "part",
+        *keys,
+        F.count(F.lit(1)).over(earlier).alias("earlier_parts"),
+        *[F.sum(f"part_{m}").over(earlier).alias(f"off_{m}") for m in measures],
+    ).where(F.col("earlier_parts") > 0).drop("earlier_parts")
+    cum = local.join(F.broadcast(offsets), ["part", *keys], "left").select(
+        *keys, "pos", "kind", *measures,
+        *[(F.col(f"cum_{m}") + F.coalesce(f"off_{m}", F.lit(0).cast(types[m]))).alias(f"cum_{m}") for m in measures],
     )
 
-    at = cum.where(F.col("kind") == 1).select("customer_id", "pos", "n", F.col("cum").alias("upto"))
+    at = cum.where(F.col("kind") == 1).select(*keys, "pos", *measures, *[F.col(f"cum_{m}").alias(f"upto_{m}") for m in measures])
     before = cum.where(F.col("kind") == 0).select(
-        "customer_id", (F.col("pos") + HOUR_MICROS).alias("pos"), F.col("cum").alias("earlier")
+        *keys, (F.col("pos") + HOUR_MICROS).alias("pos"), *[F.col(f"cum_{m}").alias(f"before_{m}") for m in measures]
     )
-    return at.join(before, ["customer_id", "pos"]).select(
-        "customer_id",
-        F.timestamp_add("MICROSECOND", F.col("pos"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("at"),
-        F.col("n").alias("txns"),
-        (F.col("upto") - F.col("earlier")).alias("count_1h"),
+    return at.join(before, [*keys, "pos"]).select(
+        *keys, "pos", *measures, *[(F.col(f"upto_{m}") - F.col(f"before_{m}")).alias(f"{m}_1h") for m in measures]
+    )
+
+
+def _current_points(raw: DataFrame, keys: list[str], **measures: F.Column) -> DataFrame:
+    cols = ["txn_id", "ingested_at", "timestamp", *keys, *(["amount"] if "amount" in raw.columns else [])]
+    present = reduce(operator.and_, [F.col(c).isNotNull() for c in [*keys, "timestamp"]])
+    return (
+        latest_versions(raw.select(*cols))
+        .where(present)
+        .groupBy(*keys, _epoch_micros("timestamp").alias("pos"))
+        .agg(*[agg.alias(name) for name, agg in measures.items()])
+    )
+
+
+def _at(pos: str = "pos") -> F.Column:
+    return F.timestamp_add("MICROSECOND", F.col(pos), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("at")
+
+
+def rolling_hour_counts(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``(customer_id, at, txns, count_1h)`` for every distinct (customer, transaction time):
+    ``txns`` transactions happened at ``at``, and ``count_1h`` of the customer's transactions
+    happened in [at - 1 hour, at]. Rows without a customer or a time are left out."""
+    points = _current_points(raw, ["customer_id"], n=F.count(F.lit(1)))
+    return _rolling_hour(points, ["customer_id"], ["n"], partitions).select(
+        "customer_id", _at(), F.col("n").alias("txns"), F.col("n_1h").alias("count_1h")
+    )
+
+
+def rolling_hour_amounts(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``(customer_id, currency, at, txns, amount, count_1h, amount_1h)`` per distinct
+    (customer, currency, transaction time): the customer's transactions and their exact
+    amount total in that currency in [at - 1 hour, at]. Amounts of different currencies are
+    never added together. Rows without a customer, currency or time are left out; a null
+    amount counts as a transaction but adds nothing."""
+    keys = ["customer_id", "currency"]
+    points = _current_points(
+        raw, keys, n=F.count(F.lit(1)), amount=F.sum(F.coalesce(C.exact_amount("amount"), F.lit(0).cast("decimal(18,2)")))
+    )
+    return _rolling_hour(points, keys, ["n", "amount"], partitions).select(
+        *keys, _at(), F.col("n").alias("txns"), "amount", F.col("n_1h").alias("count_1h"), F.col("amount_1h")
     )
 
 
@@ -110,3 +149,24 @@ def customer_velocity_flags(raw: DataFrame, threshold: int = 5, partitions: int
     return per_customer.where(F.col("max_count_1h") >= threshold).orderBy(
         F.col("max_count_1h").desc(), "customer_id"
     )
+
+
+def customer_amount_velocity(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per customer and currency: transactions, exact amount total, the largest amount
+    spent within one hour (refunds subtract), and the earliest time that peak was reached.
+    Sums are exact decimals; the two totals are returned as doubles.
+
+    ``(customer_id, currency, txn_count, total_amount, max_amount_1h, max_amount_at)``,
+    sorted by customer and currency. Amounts stay in their own currency.
+    """
+    sums = rolling_hour_amounts(raw, partitions)
+    return (
+        sums.groupBy("customer_id", "currency")
+        .agg(
+            F.sum("txns").alias("txn_count"),
+            F.sum("amount").cast("double").alias("total_amount"),
+            F.max("amount_1h").cast("double").alias("max_amount_1h"),
+            F.min_by("at", F.struct(-F.col("amount_1h"), F.col("at"))).alias("max_amount_at"),
+        )
+        .orderBy("customer_id", "currency")
+    )

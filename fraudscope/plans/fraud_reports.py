@@ -92,6 +92,11 @@ def customer_velocity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return VE.customer_velocity_flags(card_txns(spark, tables_dir), threshold=5)
 
 
+def customer_amount_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest one-hour spend of every customer in each currency, with when it happened."""
+    return VE.customer_amount_velocity(card_txns(spark, tables_dir))
+
+
 CLASS_BALANCE_SQL = """
 SELECT is_fraud, count(*) AS count FROM card_txns GROUP BY is_fraud
 """
@@ -249,3 +254,27 @@ SELECT c.customer_id, c.txn_count, c.max_count_1h,
 FROM c WHERE c.max_count_1h >= 5
 ORDER BY c.max_count_1h DESC, c.customer_id
 """
+
+CUSTOMER_AMOUNT_VELOCITY_SQL = f"""
+WITH cur AS ({_CURRENT_SQL}),
+r AS (
+  SELECT customer_id, currency, "timestamp" AS txn_time,
+         CAST(coalesce(amount, 0) AS DECIMAL(28,6)) AS amt,
+         sum(CAST(coalesce(amount, 0) AS DECIMAL(28,6))) OVER (
+           PARTITION BY customer_id, currency ORDER BY "timestamp"
+           RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS amount_1h
+  FROM cur
+  WHERE customer_id IS NOT NULL AND currency IS NOT NULL AND "timestamp" IS NOT NULL
+),
+c AS (
+  SELECT customer_id, currency, count(*) AS txn_count, sum(amt) AS total_amount,
+         max(amount_1h) AS max_amount_1h
+  FROM r GROUP BY customer_id, currency
+)
+SELECT c.customer_id, c.currency, c.txn_count, CAST(c.total_amount AS DOUBLE) AS total_amount,
+       CAST(c.max_amount_1h AS DOUBLE) AS max_amount_1h,
+       (SELECT min(txn_time) FROM r WHERE r.customer_id = c.customer_id AND r.currency = c.currency
+          AND r.amount_1h = c.max_amount_1h) AS max_amount_at
+FROM c
+ORDER BY c.customer_id, c.currency
+"""

@@ -272,6 +272,47 @@ def test_rolling_hour_counts_match_brute_force_on_a_hot_customer(spark):
         assert r["burst_txns"] == sum(k for (cc, _), (k, n) in want.items() if cc == c and n >= 5)
 
 
+
+def test_rolling_hour_amounts_match_brute_force_with_refunds_and_currencies(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    rng = random.Random(21)
+    base = dt.datetime(2024, 3, 1)
+    ingested = dt.datetime(2024, 5, 1)
+    rows = []
+    for k in range(900):
+        cust = "CUST_HOT" if k < 800 else f"CUST_{k % 7}"
+        cur = "USD" if k % 3 else "JPY"
+        amount = None if k % 41 == 0 else round(rng.uniform(-50, 200), 2)  # negatives are refunds
+        at = base + dt.timedelta(seconds=rng.randint(0, 12 * 3600))
+        rows.append((k, cust, cur, amount, at, ingested))
+    rows += rows[:20]  # double deliveries count once
+    rows += [(5000, "CUST_HOT", None, 10.0, base, ingested)]  # no currency: left out
+    raw = spark.createDataFrame(
+        rows, "txn_id long, customer_id string, currency string, amount double, timestamp timestamp_ntz, ingested_at timestamp_ntz"
+    )
+    got = {(r["customer_id"], r["currency"], r["at"]): (r["txns"], r["amount"], r["count_1h"], r["amount_1h"])
+           for r in velocity.rolling_hour_amounts(raw, partitions=7).collect()}
+    current = {t: (c, cur, a, at) for t, c, cur, a, at, _ in rows if cur is not None}
+    groups = collections.defaultdict(list)
+    for c, cur, a, at in current.values():
+        groups[(c, cur)].append((at, Decimal(str(a)) if a is not None else Decimal(0)))
+    want = {}
+    for (c, cur), items in groups.items():
+        for at in {x for x, _ in items}:
+            here = [v for x, v in items if x == at]
+            window = [v for x, v in items if at - dt.timedelta(hours=1) <= x <= at]
+            want[(c, cur, at)] = (len(here), sum(here), len(window), sum(window))
+    assert got == want
+    summary = {(r["customer_id"], r["currency"]): r for r in velocity.customer_amount_velocity(raw, partitions=7).collect()}
+    for (c, cur), items in groups.items():
+        peak = max(v[3] for k, v in want.items() if k[:2] == (c, cur))
+        r = summary[(c, cur)]
+        assert r["txn_count"] == len(items) and r["max_amount_1h"] == pytest.approx(float(peak))
+        assert r["max_amount_at"] == min(k[2] for k, v in want.items() if k[:2] == (c, cur) and v[3] == peak)
+
+
 HEADER = (
     "transaction_id,customer_id,card_number,timestamp,merchant_category,merchant_type,merchant,"
     "amount,currency,country,city,city_size,card_type,card_present,device,channel,"
