@@ -126,4 +126,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.schema(MANIFEST).parquet(join_path(folder, "manifest"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     placed = manifest.withColumn("first_token", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    return placed.repartition("stem").mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
+    return placed.repartition(max(1, manifest.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")

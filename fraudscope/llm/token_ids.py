@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,18 @@ from tokenizers import Tokenizer
 from fraudscope.llm.text_batches import split_words
 
 #: Words whose ids a Python worker remembers, and the longest such word.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 600_000, 40
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 1_000_000, 40
+#: Words encoded in one line, and what stands between them: a control character with an id of its own.
+LINE_WORDS, BETWEEN = 256, "\x01"
+#: Words whose letters and closing punctuation get their ids apart, and whose case makes no difference.
+LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
+ASCII_SPACE = re.compile(r"[ \t-\r]+")
+
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words seen before.
@@ -29,15 +36,34 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
+        (self.between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.known: dict[str, bytes] = {}
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words are encoded in long lines, which costs less than one by one."""
+        ids = []
+        for k in range(0, len(words), LINE_WORDS):
+            line = words[k : k + LINE_WORDS]
+            encoded = self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(line)], add_special_tokens=False)[0].ids
+            flat = np.array(encoded, "<u4")
+            cuts = (np.flatnonzero(flat == self.between) * 4).tolist()
+            if len(cuts) != len(line) - 1:  # a word holds the separator itself
+                alone = self.tokenizer.encode_batch_fast(line, add_special_tokens=False)
+                ids += [np.array(e.ids, "<u4").tobytes() for e in alone]
+                continue
+            data = flat.tobytes()
+            ids += [data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)])]
+        return ids
+
     def _ids_of_words(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self.known]
-        fresh = {
-            word: np.array(e.ids, "<u4").tobytes()
-            for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        }
+        parts = [(m[1].lower(), m[2]) if (m := LETTERS_THEN_MARKS.fullmatch(w)) else (w, "") for w in new]
+        unseen = [p for p in set().union(*parts) if p not in self.known] if parts else []
+        fresh = dict(zip(unseen, self._encode_words(unseen)))
+        for word, (letters, marks) in zip(new, parts):
+            if word not in fresh:
+                fresh[word] = (fresh.get(letters) or self.known.get(letters, b"")) + (fresh.get(marks) or self.known.get(marks, b""))
         ids = [fresh[w] if w in fresh else self.known[w] for w in words]
         if len(self.known) < REMEMBERED_WORDS:
             self.known.update((w, x) for w, x in fresh.items() if len(w) <= LONGEST_REMEMBERED)
@@ -65,6 +91,10 @@ class WordEncoder:
         ids = self._ids_of_words(vocabulary.to_pylist())
         return (np.fromiter(map(len, ids), np.int64, len(ids)) // 4)[codes], bounds
 
+    def count(self, text: str) -> int:
+        """The number of ids of a short text."""
+        return sum(map(len, self._ids_of_words(ASCII_SPACE.split(text)))) // 4
+
 
 @functools.lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
