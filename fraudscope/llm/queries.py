@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.llm.decontaminate import find_benchmark_leaks
+from fraudscope.llm.language_id import identify_languages, language_samples
 from fraudscope.llm.line_dedup import drop_shared_lines
 from fraudscope.llm.packing import pack_documents
 from fraudscope.llm.token_files import read_token_files, write_token_files
@@ -35,3 +36,15 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, verbatim or with other values."""
     return find_benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+#: Share of documents, by a checksum of their id, that no model learns from: its remainder by 4 is 2.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    samples = language_samples(docs.filter(f"NOT ({HELD_OUT})"))
+    found = identify_languages(docs.select("doc_id", "text"), samples)
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
