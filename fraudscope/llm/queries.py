@@ -10,6 +10,9 @@ from fraudscope.llm.language_id import identify_languages, language_samples
 from fraudscope.llm.line_dedup import drop_shared_lines
 from fraudscope.llm.packing import pack_documents
 from fraudscope.llm.token_files import read_token_files, write_token_files
+from fraudscope.llm.toxicity import learn_examples, score_toxicity
+from fraudscope.llm.vector_search import nearest_vectors
+from fraudscope.llm.web_archive import look_up, write_archives
 from fraudscope.session import run_folder
 from fraudscope.sources.tables import read_table
 
@@ -48,3 +51,24 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = language_samples(docs.filter(f"NOT ({HELD_OUT})"))
     found = identify_languages(docs.select("doc_id", "text"), samples)
     return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, out of all embeddings."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", count=20)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back by its address."""
+    pages = read_table(spark, tables_dir, "pages")
+    folder = run_folder(spark, "web-archives")
+    write_archives(pages, folder, min_bytes=100)
+    return look_up(spark, folder, pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones that are not held out."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    index = learn_examples(docs, labels.filter(f"NOT ({HELD_OUT})"))
+    scored = score_toxicity(docs, index)
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
