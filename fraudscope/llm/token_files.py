@@ -61,7 +61,7 @@ def write_token_files(
         files = None
         for chunk in text_chunks(batches):
             if files is None:
-                files = [store.open_output_stream(f"{root}/{stem}.{kind}") for kind in ("tokens", "offsets", "docs")]
+                files = [store.open_output_stream(f"{root}/{stem}.{kind}", compression=None) for kind in ("tokens", "offsets", "docs")]
             ids, bounds = encoder.encode(texts_of(chunk), end_id)
             files[0].write(ids.astype(width).tobytes())
             files[1].write((bounds[:-1] + tokens).astype("<i8").tobytes())
