@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudscope.llm.storage import stored
 from fraudscope.llm.text_batches import hash_strings, split_words, text_chunks, texts_of
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„‘’…–—"
@@ -95,7 +96,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, examples: int = 4000, wor
         return ExampleIndex(np.zeros(1, np.uint64), np.zeros(1), np.zeros((1, 0)), empty, empty.astype(np.int64), 0.0, 0.0)
     share = F.when(F.col("toxic") == 1, examples / 2 / sizes.get(1, 1)).otherwise(examples / 2 / sizes.get(0, 1))
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-sample")
 
     def distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudscope.llm.storage import stored
+
 #: Most vectors, and most queries, of a bucket that are compared at once.
 BLOCK = 2000
 CELL = ["dims", "table", "axis"]
@@ -66,9 +68,12 @@ def _hashed(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
 
 
 def _best(points: pa.Table, queries: pa.Table, count: int) -> pa.Table:
-    """Each query's ``count`` nearest points of one block, by inner product and then by id."""
+    """Each query's ``count`` nearest points of one block, by inner product and then by id.
+
+    ``distance`` is the inner product with its sign turned, so that smaller is nearer.
+    """
     names = ["query_id", "found"]
-    item = pa.struct([("nearness", pa.float64()), ("vec_id", pa.int64())])
+    item = pa.struct([("distance", pa.float64()), ("vec_id", pa.int64())])
     if not points.num_rows or not queries.num_rows:
         return pa.Table.from_arrays([pa.array([], pa.int64()), pa.array([], pa.list_(item))], names)
     ids, asking = points["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
@@ -86,7 +91,7 @@ def _best(points: pa.Table, queries: pa.Table, count: int) -> pa.Table:
     kept = place < count
     row, column, exact = row[kept], column[kept], exact[kept]
     bounds = np.searchsorted(row, np.arange(len(asking) + 1)).astype(np.int32)
-    found = pa.StructArray.from_arrays([pa.array(exact), pa.array(ids[column])], fields=list(item))
+    found = pa.StructArray.from_arrays([pa.array(-exact), pa.array(ids[column])], fields=list(item))
     return pa.Table.from_arrays([pa.array(asking), pa.ListArray.from_arrays(pa.array(bounds), found)], names)
 
 
@@ -112,14 +117,10 @@ def _search(points: DataFrame, queries: DataFrame, count: int, tables: int, prob
     right = asked.drop("band").join(cells, CELL).withColumn("asked_block", _own_block("asked_blocks")).withColumn("block", _every_block("blocks"))
     columns = [F.col(c).alias(c) for c in ("vec_id", "vector", *key)]  # new columns, as both sides stem from one table
     pairs = left.select(columns).groupBy(key).cogroup(right.select(columns).groupBy(key))
-    found = pairs.applyInArrow(lambda p, q: _best(p, q, count), "query_id long, found array<struct<nearness: double, vec_id: long>>")
-    nearest_first = F.array_sort(
-        F.array_distinct(F.flatten(F.collect_list("found"))),
-        lambda a, b: F.when(a["nearness"] > b["nearness"], -1)
-        .when(a["nearness"] < b["nearness"], 1)
-        .otherwise(F.signum(a["vec_id"] - b["vec_id"]).cast("int")),
-    )
-    return found.groupBy("query_id").agg(F.slice(nearest_first, 1, count).alias("found"))
+    found = pairs.applyInArrow(lambda p, q: _best(p, q, count), "query_id long, found array<struct<distance: double, vec_id: long>>")
+    # A vector comes up once in each table at most, so the first ones hold ``count`` different vectors.
+    ranked = F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, count * tables)
+    return found.groupBy("query_id").agg(F.slice(F.array_distinct(ranked), 1, count).alias("found"))
 
 
 def nearest_vectors(
@@ -151,12 +152,12 @@ def nearest_vectors(
         .select("vec_id", "vector", "asks", F.size("vector").alias("dims"), F.round(F.log2("norm") * 4).cast("int").alias("band"))
     )
     points, queries = usable.drop("asks"), usable.filter("asks").drop("asks")
-    found = _search(points, queries, count, tables, probes).checkpoint()
+    found = stored(_search(points, queries, count, tables, probes), "nearest")
     enough = found.filter(F.size("found") == count)
     rest = queries.join(enough.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
     if not rest.isEmpty():
         most_axes = 2 * rest.agg(F.max("dims")).first()[0] * 2
         found = enough.unionByName(_search(points, rest, count, 1, most_axes))
     return found.select("query_id", F.posexplode("found").alias("place", "near")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", F.col("near.nearness").alias("score")
+        "query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", (-F.col("near.distance")).alias("score")
     )
