@@ -15,6 +15,8 @@ from fraudscope.llm.text_batches import text_chunks
 
 #: What is stripped from both ends of a line before it is compared.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+#: A line's documents are joined in so many slices, as one line may stand in a third of them.
+SLICES = 16
 
 
 def _key(line: bytes, min_chars: int) -> bytes | None:
@@ -51,9 +53,11 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     """
     keys = _line_keys(docs, min_chars)
     counted = keys.groupBy("high", "low").agg(F.count_distinct(F.struct("doc_id")).alias("documents"))
-    shared = counted.filter(F.col("documents") >= min_documents).select("high", "low")
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice")
+    shared = counted.filter(F.col("documents") >= min_documents).select("high", "low", every_slice)
     drops = (
-        keys.join(shared, ["high", "low"])
+        keys.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int"))
+        .join(shared, ["high", "low", "slice"])
         .groupBy(F.col("doc_id").alias("drop_from"))
         .agg(F.collect_set(F.struct("high", "low")).alias("drop_keys"))
     )
