@@ -20,6 +20,8 @@ from fraudscope.llm.text_batches import text_chunks, texts_of
 from fraudscope.llm.token_ids import default_tokenizer, word_encoder
 
 LEAF_CHARS = 400
+#: Bytes of text handled at a time; leaves and edits are Python objects and take several times that.
+CHUNK = 2 << 20
 #: White space at which every tokenizer of this kind splits.
 SPACE = re.compile(r"[ \t-\r]")
 
@@ -103,7 +105,7 @@ def with_token_leaves(docs: DataFrame, tokenizer: str | None = None) -> DataFram
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=CHUNK):
             leaves = [leaf_texts(t) for t in texts_of(chunk).to_pylist()]
             flat = pa.array([x for own in leaves for x in own], pa.large_string())
             words, bounds = encoder.word_counts(flat)
@@ -133,7 +135,7 @@ def apply_edits(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def edited(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=CHUNK):
             rows = []
             for row in chunk.to_pylist():
                 text, leaves, start = row["text"] or "", [], 0
