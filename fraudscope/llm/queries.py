@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudscope.llm.decontaminate import find_benchmark_leaks
 from fraudscope.llm.language_id import identify_languages, language_samples
 from fraudscope.llm.line_dedup import drop_shared_lines
+from fraudscope.llm.near_duplicates import near_duplicate_groups
 from fraudscope.llm.packing import pack_documents
 from fraudscope.llm.token_files import read_token_files, write_token_files
 from fraudscope.llm.toxicity import learn_examples, score_toxicity
@@ -72,3 +73,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = learn_examples(docs, labels.filter(f"NOT ({HELD_OUT})"))
     scored = score_toxicity(docs, index)
     return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates and the number of documents it is linked to."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), similarity=0.8, size=5)
