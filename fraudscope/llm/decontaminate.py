@@ -25,7 +25,7 @@ UNITS = [
     "ml", "l", "litres", "liters", "gallons", "cups",
     "s", "ms", "seconds", "minutes", "hours", "days", "weeks", "months", "years",
     "dollars", "euros", "cents", "percent", "degrees", "km/h", "mph", "m/s", "kwh", "watts", "volts",
-]  # fmt: off
+]
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„‘’…–—"
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 #: Bits of the filter that lets through the documents' runs which may occur in the benchmark.

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from fraudscope.llm.text_batches import split_words
 
 #: Words whose ids a Python worker remembers, and the longest such word.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 700_000, 40
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 450_000, 40
 #: Words encoded in one line, and what stands between them: a control character with an id of its own.
 LINE_WORDS, BETWEEN = 256, "\x01"
 #: Words whose letters and closing punctuation get their ids apart, and whose case makes no difference.

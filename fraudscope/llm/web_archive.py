@@ -142,7 +142,7 @@ def _read_record(member: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     body = body[: int(fields["Content-Length"])]
     http, _, payload = body.partition(b"\r\n\r\n")
-    page = lambda uri: None if uri == "<urn:page:None>" else int(uri[len("<urn:page:") : -1])  # noqa
+    page = lambda uri: None if uri == "<urn:page:None>" else int(uri[len("<urn:page:") : -1])
     revisit = fields["WARC-Type"] == "revisit"
     return {
         "page_id": page(fields["WARC-Record-ID"]),
