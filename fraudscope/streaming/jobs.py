@@ -77,15 +77,16 @@ def drop_repeats_stream(
     raw: DataFrame,
     out: str,
     checkpoint: str,
-    lateness: str = "1 hour",
+    lateness: str = "8 days",
     available_now: bool = False,
 ) -> StreamingQuery:
     """Pass each distinct ``(txn_id, ingested_at)`` record on once, dropping later copies.
 
     Copies share ``ingested_at``, so the record key includes the event-time column and the
     state of a key is dropped once the watermark (greatest ``ingested_at`` seen minus
-    ``lateness``) passes it: state stays bounded by the lateness window, not the feed. A
-    feed that arrives in ``ingested_at`` order never has a record later than that.
+    ``lateness``) passes it: state stays bounded by the lateness window, not the feed. The
+    watermark only moves between micro-batches, so records of one delivery never make each
+    other late; a delivery that comes more than ``lateness`` after newer ones is left out.
     """
     cols = [c for c in S.FULL_RAW_COLUMNS if c != "velocity_1h"]
     deduped = (
