@@ -90,13 +90,20 @@ def _wall_clock_epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970 to a wall-clock timestamp, as its digits say, in any session zone."""
+    t = col(ts)
+    seconds = F.unix_date(t.cast("date")).cast("bigint") * 86400 + F.hour(t).cast("bigint") * 3600 + F.minute(t).cast("bigint") * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
 def wall_clock_instant(ts: str | Column) -> Column:
     """A wall-clock timestamp (no zone) as the instant with the same UTC reading.
 
     Exact to the microsecond and independent of the session time zone; streaming
     watermarks and windows need an instant.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _wall_clock_epoch(), col(ts)))
+    return F.timestamp_micros(wall_clock_micros(ts))
 
 
 def instant_wall_clock(ts: str | Column) -> Column:

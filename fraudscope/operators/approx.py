@@ -1,9 +1,7 @@
 """Approximate aggregates with stated error bounds and bounded memory per task.
 
-- Heavy hitters use mergeable Misra-Gries summaries: each partition keeps at most
-  ``capacity`` counters, summaries are merged by a grouped sum and one final reduction, and
-  every estimate undercounts by at most F/(capacity+1), where F is the number of counted
-  rows. No task holds more than the distinct keys of one input partition.
+- Heavy hitters use the frequent-items sketch behind ``approx_top_k``: each task tracks a fixed
+  number of values, and sketches are merged.
 - Distinct counts use HyperLogLog++ (``approx_count_distinct``).
 - Quantiles use Greenwald-Khanna summaries (``percentile_approx``) with rank error
   1/accuracy.
@@ -11,70 +9,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.functions import columns as C
 
 
-def _misra_gries_partition(capacity: int):
-    """Per-partition summary: exact counts of the partition, cut to ``capacity`` counters."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [pdf["key"].value_counts(dropna=False) for pdf in batches]
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0, dropna=False).sum()
-        counts = counts.sort_values(ascending=False, kind="stable")
-        cut = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        kept = counts.iloc[:capacity] - cut
-        kept = kept[kept > 0]
-        if len(kept):
-            keys = [None if (isinstance(k, float) and pd.isna(k)) else k for k in kept.index]
-            yield pd.DataFrame(
-                {"key": pd.Series(keys, dtype=object), "count": kept.to_numpy(dtype="int64")}
-            )
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, key: str, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """Approximate top-``k`` values of ``key`` by row count, with est_count per value.
+def heavy_hitters(df: DataFrame, key: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Approximate top-``k`` values of ``key`` by row count, with ``est_count`` per value.
 
-    Each estimate is at most the true count and at least true - F/(capacity+1). Null is one
-    group of its own.
+    A sketch tracks up to ``tracked`` values; with 10,000 an estimate is off by less than a
+    thousandth of all rows. Null is one group of its own.
     """
-    src = df.select(F.col(key).cast("string").alias("key"))
-    summaries = src.mapInPandas(_misra_gries_partition(capacity), "key string, count bigint")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("count"))
-    # Final reduction: subtract the (capacity+1)-th largest merged counter, keep positives.
-    # The cut is a scalar subquery over a bounded top-(capacity+1).
-    cut = (
-        merged.orderBy(F.col("count").desc())
-        .limit(capacity + 1)
-        .agg(
-            F.when(F.count(F.lit(1)) > capacity, F.min("count"))
-            .otherwise(F.lit(0))
-            .cast("bigint")
-            .alias("cut")
-        )
-        .scalar()
-    )
-    reduced = merged.select("key", (F.col("count") - cut).alias("est_count")).where(
-        F.col("est_count") > 0
-    )
-    return reduced.orderBy(F.col("est_count").desc(), F.col("key").asc_nulls_first()).limit(k)
+    text = F.col(key).cast("string")
+    marked = df.select(F.when(text.isNull(), "null").otherwise(F.concat(F.lit("="), text)).alias("marked"))
+    top = marked.select(F.expr(f"inline(approx_top_k(marked, {int(k)}, {int(tracked)}))")).where("item IS NOT NULL")
+    value = F.when(F.col("item").startswith("="), F.substring("item", 2, 1 << 30)).alias("key")
+    return top.select(value, F.col("count").alias("est_count")).orderBy(F.desc("est_count"), F.col("key").asc_nulls_first())
 
 
-def approx_top_fraud_customers(raw: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """Customers with the most fraud rows, each count within F/1000 of the truth."""
-    fraud = raw.where(C.is_true("is_fraud"))
-    return heavy_hitters(fraud, "customer_id", k=k, capacity=capacity).select(
-        F.col("key").alias("customer_id"), "est_count"
-    )
+def approx_top_fraud_customers(raw: DataFrame, k: int = 10) -> DataFrame:
+    """Customers with the most fraud rows, each count within F/1000 of the truth, F being all fraud rows."""
+    return heavy_hitters(raw.where(C.is_true("is_fraud")), "customer_id", k=k).withColumnRenamed("key", "customer_id")
 
 
 def approx_distinct_customers_by_merchant(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -193,7 +193,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     )
     r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
     corr = (
-        F.when(
+        F.when(F.col("xmin").isNull(), F.lit(None).cast("double")).when(
             (F.col("xmin") == F.col("xmax")) | (F.col("ymin") == F.col("ymax")),
             F.lit(None).cast("double"),
         )
@@ -203,7 +203,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     )
     # Each aggregated pair row yields its cell and, off the diagonal, the mirrored cell, so
     # the scan and the aggregate run once for the whole matrix.
-    both = stats.select(
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    every_pair = df.sparkSession.createDataFrame(pairs, "i int, j int")  # also those without a common row
+    both = every_pair.join(stats, ["i", "j"], "left").select(
         F.inline(
             F.when(F.col("i") == F.col("j"), F.array(_cell("i", "j", corr))).otherwise(
                 F.array(_cell("i", "j", corr), _cell("j", "i", corr))

@@ -12,6 +12,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -57,12 +58,12 @@ def categorical_index_map(df: DataFrame, cols: Sequence[str] = S.CATEGORICAL_COL
 
 def fit_encoder(
     df: DataFrame, cols: Sequence[str] = S.CATEGORICAL_COLUMNS
-) -> StringIndexerModel:
-    """A Spark ML indexer over ``cols`` whose codes equal ``categorical_index_map``.
+) -> PipelineModel:
+    """Spark ML indexers, one per column, whose codes equal ``categorical_index_map``.
 
-    Unseen values and nulls at transform time go to one extra index per column, so scoring
-    new data never drops or fails a row. The labels (distinct values, not rows) are what
-    the model holds, as any Spark ML indexer does.
+    Unseen values and nulls at transform time go to the index after the column's last value,
+    so scoring new data never drops or fails a row. The labels (distinct values, not rows) are what
+    a model holds, as any Spark ML indexer does.
     """
     cols = list(cols)
     ranked = (
@@ -74,18 +75,17 @@ def fit_encoder(
         .collect()
     )
     by_col = {r["column_name"]: list(r["labels"]) for r in ranked}
-    labels = [by_col.get(c, []) for c in cols]
-    return StringIndexerModel.from_arrays_of_labels(
-        labels,
-        inputCols=cols,
-        outputCols=[index_suffix(c) for c in cols],
-        handleInvalid="keep",
+    return PipelineModel(
+        [
+            StringIndexerModel.from_labels(by_col.get(c, []), inputCol=c, outputCol=index_suffix(c), handleInvalid="keep")
+            for c in cols
+        ]
     )
 
 
-def largest_category_count(encoder: StringIndexerModel) -> int:
+def largest_category_count(encoder: PipelineModel) -> int:
     """Distinct codes of the widest encoded column, including the extra null/unseen code."""
-    return max((len(labels) + 1 for labels in encoder.labelsArray), default=1)
+    return max((len(indexer.labels) + 1 for indexer in encoder.stages), default=1)
 
 
 def numeric_features(features: Sequence[str]) -> list[str]:

@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 from fraudscope import schema as S
 
-# One CSV field: a quoted field (inner quotes doubled) or an unquoted run without commas or
-# quotes. Possessive quantifiers keep matching linear on long fields.
-FIELD_PATTERN = r'"(?:[^"]++|"")*+"|[^,"]*+'
+# One CSV field: text without commas, and quoted text that may hold them. A doubled quote in a
+# quoted field closes one run and opens the next. Possessive quantifiers keep matching linear.
+FIELD_PATTERN = r'(?:[^,"]++|"[^"]*+")*+'
+# A field that quotes enclose as a whole.
+ENCLOSED_PATTERN = r'^"(?:[^"]++|"")*+"$'
 # A whole line, written with a leading comma so that every field follows one.
 LINE_PATTERN = f"^(?:,(?:{FIELD_PATTERN}))+$"
 
@@ -63,7 +65,7 @@ def unquote(fields: Column) -> Column:
         fields,
         lambda x: F.nullif(
             F.when(
-                x.startswith('"'),
+                x.rlike(ENCLOSED_PATTERN),
                 F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
             ).otherwise(x),
             F.lit(""),

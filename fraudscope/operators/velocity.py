@@ -7,19 +7,11 @@ customer is flagged when that count reaches a threshold at any time.
 Plan, chosen so that a customer holding a large share of all rows never lands in one task:
 
 1. Current versions only (a double delivery is one transaction); times as microseconds.
-2. Rows are combined per (customer, time) with their multiplicity, and each such point also
-   emits a probe at time - 1 hour.
-3. Points and probes are range-partitioned and sorted together by (customer, time, kind);
-   a running sum of multiplicities in each partition, plus the total of the same customer
-   in earlier partitions, gives the customer's cumulative count at every point. Only the
-   first customer of a partition can continue from earlier partitions, so the table of
-   those offsets has at most one row per partition and is broadcast. The running sums are
-   checkpointed to the session's shared checkpoint folder (``spark.checkpoint.dir``), so
-   all later steps see the same partition numbers.
-4. count(t) = cumulative(t, inclusive) - cumulative(before t - 1 hour): the probe sorts
-   before a point at the same time, so it sees exactly the rows strictly earlier. Probes
-   are matched to their points by (customer, time), a key with no hot values.
-5. Per customer: transactions, the peak rolling count, when it was first reached, and how
+2. Rows are combined per (customer, time) with their multiplicity.
+3. Each point is copied into its own clock hour and the next one. A window per (customer,
+   clock hour) then sees everything up to an hour before each point of that hour; only the
+   points in their own hour are kept. The largest group is one customer's two hours.
+4. Per customer: transactions, the peak rolling count, when it was first reached, and how
    many transactions arrived while the count was at or above the threshold.
 """
 
@@ -33,62 +25,21 @@ from pyspark.sql import functions as F
 
 from fraudscope.functions import columns as C
 from fraudscope.operators.versions import latest_versions
-from fraudscope.session import checkpoint_root
 
 HOUR_MICROS = 3_600_000_000
 
 
-def _epoch_micros(ts: str) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), C.col(ts))
-
-
-def _rolling_hour(points: DataFrame, keys: list[str], measures: list[str], partitions: int | None) -> DataFrame:
+def _rolling_hour(points: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """Rolling one-hour totals of ``measures`` per ``keys``, for points unique per (keys, pos).
 
     Returns ``(*keys, pos, *measures, *<measure>_1h)``: each point's own totals and the totals
     of all points of the same keys with pos in [pos - 1 hour, pos].
     """
-    spark = points.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    types = {f.name: f.dataType for f in points.schema.fields}
-    # Points are unique per (keys, pos), so their probes are unique too.
-    probes = points.select(
-        *keys, (F.col("pos") - HOUR_MICROS).alias("pos"), *[F.lit(0).cast(types[m]).alias(m) for m in measures]
-    )
-    marks = points.withColumn("kind", F.lit(1)).unionByName(probes.withColumn("kind", F.lit(0)))
-
-    ranged = marks.repartitionByRange(parts, *keys, "pos", "kind").withColumn("part", F.spark_partition_id())
-    within = Window.partitionBy("part", *keys).orderBy("pos", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    # Range bounds come from a sample, so a recomputation could draw other bounds; the
-    # running sums are written once to the shared checkpoint folder and every step below
-    # reads that one copy. This also cuts the lineage if executors are lost later.
-    checkpoint_root(spark)
-    local = ranged.select("*", *[F.sum(m).over(within).alias(f"cum_{m}") for m in measures]).checkpoint(eager=True)
-
-    # What earlier partitions hold of each key; only keys that continue from an earlier
-    # partition are kept, at most one per partition.
-    totals = local.groupBy("part", *keys).agg(*[F.sum(m).alias(f"part_{m}") for m in measures])
-    earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "part",
-        *keys,
-        F.count(F.lit(1)).over(earlier).alias("earlier_parts"),
-        *[F.sum(f"part_{m}").over(earlier).alias(f"off_{m}") for m in measures],
-    ).where(F.col("earlier_parts") > 0).drop("earlier_parts")
-    cum = local.join(F.broadcast(offsets), ["part", *keys], "left").select(
-        *keys, "pos", "kind", *measures,
-        *[(F.col(f"cum_{m}") + F.coalesce(f"off_{m}", F.lit(0).cast(types[m]))).alias(f"cum_{m}") for m in measures],
-    )
-
-    at = cum.where(F.col("kind") == 1).select(*keys, "pos", *measures, *[F.col(f"cum_{m}").alias(f"upto_{m}") for m in measures])
-    before = cum.where(F.col("kind") == 0).select(
-        *keys, (F.col("pos") + HOUR_MICROS).alias("pos"), *[F.col(f"cum_{m}").alias(f"before_{m}") for m in measures]
-    )
-    return at.join(before, [*keys, "pos"]).select(
-        *keys, "pos", *measures, *[(F.col(f"upto_{m}") - F.col(f"before_{m}")).alias(f"{m}_1h") for m in measures]
-    )
+    own_hour = F.floor(F.col("pos") / HOUR_MICROS)
+    both = points.withColumn("hour", F.explode(F.array(own_hour, own_hour + 1)))
+    last_hour = Window.partitionBy(*keys, "hour").orderBy("pos").rangeBetween(-HOUR_MICROS, Window.currentRow)
+    sums = both.select("*", *[F.sum(m).over(last_hour).alias(f"{m}_1h") for m in measures])
+    return sums.where(F.col("hour") == own_hour).drop("hour")
 
 
 def _current_points(raw: DataFrame, keys: list[str], **measures: F.Column) -> DataFrame:
@@ -97,7 +48,7 @@ def _current_points(raw: DataFrame, keys: list[str], **measures: F.Column) -> Da
     return (
         latest_versions(raw.select(*cols))
         .where(present)
-        .groupBy(*keys, _epoch_micros("timestamp").alias("pos"))
+        .groupBy(*keys, C.wall_clock_micros("timestamp").alias("pos"))
         .agg(*[agg.alias(name) for name, agg in measures.items()])
     )
 
@@ -106,17 +57,17 @@ def _at(pos: str = "pos") -> F.Column:
     return F.timestamp_add("MICROSECOND", F.col(pos), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("at")
 
 
-def rolling_hour_counts(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+def rolling_hour_counts(raw: DataFrame) -> DataFrame:
     """``(customer_id, at, txns, count_1h)`` for every distinct (customer, transaction time):
     ``txns`` transactions happened at ``at``, and ``count_1h`` of the customer's transactions
     happened in [at - 1 hour, at]. Rows without a customer or a time are left out."""
     points = _current_points(raw, ["customer_id"], n=F.count(F.lit(1)))
-    return _rolling_hour(points, ["customer_id"], ["n"], partitions).select(
+    return _rolling_hour(points, ["customer_id"], ["n"]).select(
         "customer_id", _at(), F.col("n").alias("txns"), F.col("n_1h").alias("count_1h")
     )
 
 
-def rolling_hour_amounts(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+def rolling_hour_amounts(raw: DataFrame) -> DataFrame:
     """``(customer_id, currency, at, txns, amount, count_1h, amount_1h)`` per distinct
     (customer, currency, transaction time): the customer's transactions and their exact
     amount total in that currency in [at - 1 hour, at]. Amounts of different currencies are
@@ -126,12 +77,12 @@ def rolling_hour_amounts(raw: DataFrame, partitions: int | None = None) -> DataF
     points = _current_points(
         raw, keys, n=F.count(F.lit(1)), amount=F.sum(F.coalesce(C.exact_amount("amount"), F.lit(0).cast("decimal(18,2)")))
     )
-    return _rolling_hour(points, keys, ["n", "amount"], partitions).select(
+    return _rolling_hour(points, keys, ["n", "amount"]).select(
         *keys, _at(), F.col("n").alias("txns"), "amount", F.col("n_1h").alias("count_1h"), F.col("amount_1h")
     )
 
 
-def customer_velocity_flags(raw: DataFrame, threshold: int = 5, partitions: int | None = None) -> DataFrame:
+def customer_velocity_flags(raw: DataFrame, threshold: int = 5) -> DataFrame:
     """Customers whose rolling one-hour transaction count reaches ``threshold``.
 
     ``(customer_id, txn_count, max_count_1h, first_peak_at, burst_txns)``: all current
@@ -139,7 +90,7 @@ def customer_velocity_flags(raw: DataFrame, threshold: int = 5, partitions: int
     and the transactions made while the count was at least ``threshold``. Sorted by peak
     descending, then customer.
     """
-    counts = rolling_hour_counts(raw, partitions)
+    counts = rolling_hour_counts(raw)
     per_customer = counts.groupBy("customer_id").agg(
         F.sum("txns").alias("txn_count"),
         F.max("count_1h").alias("max_count_1h"),
@@ -151,7 +102,7 @@ def customer_velocity_flags(raw: DataFrame, threshold: int = 5, partitions: int
     )
 
 
-def customer_amount_velocity(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+def customer_amount_velocity(raw: DataFrame) -> DataFrame:
     """Per customer and currency: transactions, exact amount total, the largest amount
     spent within one hour (refunds subtract), and the earliest time that peak was reached.
     Sums are exact decimals; the two totals are returned as doubles.
@@ -159,7 +110,7 @@ def customer_amount_velocity(raw: DataFrame, partitions: int | None = None) -> D
     ``(customer_id, currency, txn_count, total_amount, max_amount_1h, max_amount_at)``,
     sorted by customer and currency. Amounts stay in their own currency.
     """
-    sums = rolling_hour_amounts(raw, partitions)
+    sums = rolling_hour_amounts(raw)
     return (
         sums.groupBy("customer_id", "currency")
         .agg(

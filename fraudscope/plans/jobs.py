@@ -43,10 +43,6 @@ ID_FIELD = [("txn_id", T.LongType())]
 PENDING_REQUIRED = ["txn_id"] + [c for c in S.REQUIRED_RAW_COLUMNS if c != "is_fraud"]
 
 
-def _id_columns(df: DataFrame) -> list[str]:
-    return ["txn_id"] if "txn_id" in df.columns else []
-
-
 def write_prepared(prep: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a prepared table as headered CSV files (parallel unless ``single_file``)."""
     csv_files.write_csv(prep, path, single_file=single_file)
@@ -88,8 +84,7 @@ def data_quality_report_job(
         ("top_fraud_customers", R.top_fraud_customers(raw)),
     ]
     manifest = write_reports(spark, reports, join_path(out_dir, "reports"))
-    prep = prepare(raw, keep=_id_columns(raw))
-    write_prepared(prep, join_path(out_dir, "prepared"))
+    write_prepared(prepare(raw), join_path(out_dir, "prepared"))
     csv_files.write_sample(
         csv_files.read_prepared(spark, join_path(out_dir, "prepared")),
         join_path(out_dir, "prepared_sample"),
@@ -131,7 +126,9 @@ def classifier_comparison_job(
 def chart_tables_job(spark: SparkSession, prepared_path: str, out_dir: str) -> DataFrame:
     """Write the ten chart tables from prepared files, plus a manifest. No input row is
     collected; each table is an aggregate written by the executors."""
-    prep = load_prepared(spark, prepared_path, mode=1)
+    columns = join_path(out_dir, "chart_input")  # the text files are parsed once, not once per chart
+    write_table(load_prepared(spark, prepared_path, mode=1), columns)
+    prep = spark.read.parquet(columns)
     tables = [(title, fn(prep)) for title, fn in CH.CHART_TABLES.items()]
     return write_reports(spark, tables, join_path(out_dir, "charts"))
 

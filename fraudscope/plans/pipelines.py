@@ -51,9 +51,10 @@ def chart_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mode 1 of the loader: the prepared table read back from its written CSV files."""
+    """Mode 1 of the loader: the prepared table that the reporting job wrote."""
     out = run_folder(spark, "load_prepared")
-    return J.load_prepared(spark, _prepared_files(spark, tables_dir, out), mode=1)
+    J.data_quality_report_job(spark, table_path(tables_dir, "card_txns"), out)
+    return J.load_prepared(spark, join_path(out, "prepared"), mode=1)
 
 
 def write_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:

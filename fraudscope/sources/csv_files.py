@@ -9,6 +9,7 @@ microsecond, so a written table reads back unchanged.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,25 +17,37 @@ from pyspark.sql import types as T
 
 from fraudscope import schema as S
 
-# Options shared by reader and writer: RFC 4180 quoting with doubled quotes, empty field
-# for null, and no trimming of edge spaces.
+# Options shared by reader and writer: RFC 4180 quoting with doubled quotes, and no trimming of
+# edge spaces. An empty field is null, and an empty text is a pair of quotes.
 _COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+_WRITE = {"nullValue": "", "emptyValue": '""'}
+# What the parser reports for an empty field must differ from every text.
+_READ = {"nullValue": "\u0001", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _reader(spark: SparkSession, multi_line: bool):
-    r = spark.read.options(**_COMMON).option("inferSchema", "false").option("enforceSchema", "false")
-    if multi_line:
-        r = r.option("multiLine", "true")
-    return r
+def _files_by_header(spark: SparkSession, path: str | Sequence[str]) -> list[list[str]]:
+    """The files at ``path``, those with the same first line together; only that line is read."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory(conf)
+    groups: dict[str, list[str]] = {}
+    for name in spark.read.text(path).inputFiles():
+        file = hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(name))
+        stream, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
+        lines = hadoop.util.LineReader(stream if codec is None else codec.createInputStream(stream))
+        first = hadoop.io.Text()
+        lines.readLine(first)
+        lines.close()
+        groups.setdefault(first.toString(), []).append(name)
+    return list(groups.values())
 
 
 def _typed(c: str, dtype: T.DataType) -> Column:
@@ -59,16 +72,30 @@ def read_csv_by_header(
     fields: Iterable[tuple[str, T.DataType]],
     required: Iterable[str] | None = None,
     keep_extra: bool = False,
-    multi_line: bool = False,
 ) -> DataFrame:
     """Read headered CSV files, binding each declared column by its header name.
 
+    Files may order their columns differently; those with the same header are read together.
+    Fields may hold line breaks. A broken line fails the read.
+
     Every field is read as text and then cast to its declared type, so a mismatch fails
     loudly instead of silently shifting columns. Declared columns absent from the header
     fail the read when listed in ``required`` and come back null otherwise.
     """
     fields = list(fields)
-    raw = _reader(spark, multi_line).csv(path)
+    parts = [
+        _bound(spark.read.options(**_COMMON, **_READ).csv(files), fields, required, keep_extra)
+        for files in _files_by_header(spark, path)
+    ]
+    if not parts:
+        raise ValueError(f"no CSV files at {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=keep_extra), parts)
+
+
+def _bound(
+    raw: DataFrame, fields: list[tuple[str, T.DataType]], required: Iterable[str] | None, keep_extra: bool
+) -> DataFrame:
+    """The declared columns of files that share a header, with their types."""
     header = set(raw.columns)
     required = [n for n, _ in fields] if required is None else list(required)
     missing = [c for c in required if c not in header]
@@ -113,7 +140,7 @@ def csv_writer(df: DataFrame, single_file: bool = False):
     out = df.coalesce(1) if single_file else df
     return (
         out.write.mode("overwrite")
-        .options(**_COMMON)
+        .options(**_COMMON, **_WRITE)
         .option("timestampFormat", _TIMESTAMP_FORMAT)
         .option("timestampNTZFormat", _TIMESTAMP_FORMAT)
     )
