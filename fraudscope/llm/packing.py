@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.llm.text_batches import text_chunks, texts_of
-from fraudscope.llm.token_ids import default_tokenizer, word_encoder
+from fraudscope.llm.token_ids import ENCODE_BYTES, default_tokenizer, word_encoder
 
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -149,7 +149,7 @@ def pack_documents(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
         packer = _Packer(capacity, TaskContext.get().partitionId() << 33)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=ENCODE_BYTES):
             ids, bounds = encoder.encode(texts_of(chunk), end_id)
             for k, doc_id in enumerate(chunk.column("doc_id").to_pylist()):
                 packer.add(doc_id, ids[bounds[k] : bounds[k + 1]])

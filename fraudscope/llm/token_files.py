@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudscope.llm.text_batches import text_chunks, texts_of
-from fraudscope.llm.token_ids import default_tokenizer, word_encoder
+from fraudscope.llm.token_ids import ENCODE_BYTES, default_tokenizer, word_encoder
 from fraudscope.session import join_path
 
 NULL_ID = np.iinfo(np.int64).min
@@ -59,7 +59,7 @@ def write_token_files(
         store, root = _filesystem(folder)
         stem = f"shard-{shard:06d}-{uuid.uuid4().hex}"
         files = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=ENCODE_BYTES):
             if files is None:
                 files = [store.open_output_stream(f"{root}/{stem}.{kind}", compression=None) for kind in ("tokens", "offsets", "docs")]
             ids, bounds = encoder.encode(texts_of(chunk), end_id)

@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 from fraudscope.llm.text_batches import split_words
 
 #: Words whose ids a Python worker remembers, and the longest such word.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 450_000, 40
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 800_000, 40
+#: Bytes of text to encode at a time: the more, the fewer words come up anew.
+ENCODE_BYTES = 12 << 20
 #: Words encoded in one line, and what stands between them: a control character with an id of its own.
 LINE_WORDS, BETWEEN = 256, "\x01"
 #: Words whose letters and closing punctuation get their ids apart, and whose case makes no difference.
@@ -57,16 +59,20 @@ class WordEncoder:
         return ids
 
     def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        parts = [(m[1].lower(), m[2]) if (m := LETTERS_THEN_MARKS.fullmatch(w)) else (w, "") for w in new]
-        unseen = [p for p in set().union(*parts) if p not in self.known] if parts else []
+        known = self.known
+        ids = list(map(known.get, words))
+        missing = [k for k, own in enumerate(ids) if own is None]
+        parts = [(m[1].lower(), m[2]) if (m := LETTERS_THEN_MARKS.fullmatch(words[k])) else (words[k], "") for k in missing]
+        unseen = [p for p in set().union(*parts) if p not in known] if parts else []
         fresh = dict(zip(unseen, self._encode_words(unseen)))
-        for word, (letters, marks) in zip(new, parts):
-            if word not in fresh:
-                fresh[word] = (fresh.get(letters) or self.known.get(letters, b"")) + (fresh.get(marks) or self.known.get(marks, b""))
-        ids = [fresh[w] if w in fresh else self.known[w] for w in words]
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known.update((w, x) for w, x in fresh.items() if len(w) <= LONGEST_REMEMBERED)
+        for k, (letters, marks) in zip(missing, parts):
+            own = fresh[letters] if letters in fresh else known[letters]
+            if marks:
+                own += fresh[marks] if marks in fresh else known[marks]
+            ids[k] = own
+        if len(known) < REMEMBERED_WORDS:
+            known.update((w, own) for w, own in fresh.items() if len(w) <= LONGEST_REMEMBERED)
+            known.update((words[k], ids[k]) for k in missing if len(words[k]) <= LONGEST_REMEMBERED)
         return ids
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
