@@ -93,6 +93,19 @@ def data_quality_report_job(
     return manifest
 
 
+def single_file_export_job(spark: SparkSession, input_path: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Prepare raw transactions afresh and deliver them as one headered CSV file.
+
+    Replaces what ``out_dir`` held. Returns ``(data_files, header, record_count)`` as read back.
+    One task writes the file, as a single file demands; consumers who take several should get
+    ``write_prepared``'s parallel files.
+    """
+    write_prepared(load_prepared(spark, input_path, mode=2, fmt=fmt), out_dir, single_file=True)
+    written = spark.read.text(out_dir)
+    row = (len(written.inputFiles()), written.first()[0], csv_files.read_prepared(spark, out_dir).count())
+    return spark.createDataFrame([row], "data_files int, header string, record_count bigint")
+
+
 def keyed_report_job(
     spark: SparkSession, input_path: str, out_dir: str, fmt: str = "parquet", sample_rows: int = 1000
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudscope import schema as S
 from fraudscope.operators import reports as R
 from fraudscope.operators.prepare import prepare
 from fraudscope.plans import jobs as J
@@ -31,6 +32,12 @@ def keyed_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.keyed_report_job(spark, table_path(tables_dir, "card_txns"), out)
 
 
+def single_file_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver the full prepared table as one CSV file; returns what the file holds."""
+    out = run_folder(spark, "single_file_export_job")
+    return J.single_file_export_job(spark, table_path(tables_dir, "card_txns"), out)
+
+
 def _prepared_files(spark: SparkSession, tables_dir: str, out: str) -> str:
     """The upstream stage of the modelling and chart jobs: prepared CSV files, id first."""
     path = join_path(out, "prepared")
@@ -146,3 +153,7 @@ def _reference_sql():
     CHART_TABLES_MANIFEST_SQL,
     WRITE_REPORTS_MANIFEST_SQL,
 ) = _reference_sql()
+
+SINGLE_FILE_EXPORT_SQL = f"""
+SELECT CAST(1 AS INTEGER) AS data_files, '{",".join(S.PREPARED_COLUMNS)}' AS header, count(*) AS record_count FROM card_txns
+"""

@@ -26,6 +26,11 @@ def pending_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pending_txns")
 
 
+def txn_late_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of pending transactions that arrived after they were scored."""
+    return read_table(spark, tables_dir, "txn_late_labels")
+
+
 def txn_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines of delivered CSV files."""
     return read_table(spark, tables_dir, "txn_feed_lines")

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["card_txns", "pending_txns", "txn_feed_lines"]
+TABLES = ["card_txns", "pending_txns", "txn_late_labels", "txn_feed_lines"]
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
