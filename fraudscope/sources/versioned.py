@@ -18,8 +18,7 @@ older than the stored one never wins, whatever order batches arrive in. ``compac
 every committed batch into a new snapshot so later reads scan one folder plus the batches
 applied since.
 
-Picking the newest record per key is one hash aggregation (``max_by`` over a struct of the
-row) with map-side partial aggregation, so a key repeated in many batches is collapsed
+Picking the newest record per key is one aggregation (``max_by`` over a struct of the row) with map-side partial aggregation, so a key repeated in many batches is collapsed
 before the shuffle instead of being sorted in one task.
 """
 
@@ -103,8 +102,8 @@ def append_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
     The log keeps every row of every committed batch (no reduction); ``read_log`` reads it.
     """
     batch_id = str(batch_id)
-    if batch_id in committed_batches(spark, root):
-        return False
+    if _exists(spark, join_path(root, "commits", f"{BATCH_COLUMN}={batch_id}")):
+        return False  # only this batch's marker is looked up, however many came before
     base = join_path(root, "batches")
     _write_partition(batch.withColumn(BATCH_COLUMN, F.lit(batch_id)), base, BATCH_COLUMN)
     has_data = _exists(spark, join_path(base, f"{BATCH_COLUMN}={batch_id}"))
@@ -191,6 +190,14 @@ def read_current(
     return latest_per_key(current, key, version)
 
 
+def compact_every(
+    spark: SparkSession, root: str, epoch: int, key: str | Sequence[str], version: str, batches: int
+) -> None:
+    """Compact after every ``batches``-th micro-batch, so that a reader never merges more than those."""
+    if (epoch + 1) % batches == 0 and committed_batches(spark, root):
+        compact(spark, root, key, version)
+
+
 def compact(spark: SparkSession, root: str, key: str | Sequence[str], version: str) -> str:
     """Fold every committed batch into a new snapshot; returns its number.
 

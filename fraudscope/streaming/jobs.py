@@ -39,6 +39,7 @@ from fraudscope.session import join_path
 from fraudscope.sources import versioned
 
 BATCH_VERSION = "_batch"
+COMPACT_EVERY = 50  # micro-batches between two compactions of a keyed table
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -166,6 +167,35 @@ def read_hourly_windows(spark: SparkSession, out: str, checkpoint: str, final_on
     return final.unionByName(open_windows)
 
 
+def match_late_labels_stream(
+    pending: DataFrame,
+    labels: DataFrame,
+    out: str,
+    checkpoint: str,
+    within: str = "60 days",
+    lateness: str = "8 days",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Append each fraud label with the transaction it judges, as soon as both have arrived.
+
+    Either feed may run ahead. A repeated label is passed on once and a corrected one again.
+    Labels given more than ``within`` before or after the transaction's ``ingested_at`` are not
+    matched, so both feeds' state is released once the slower feed's watermark is past that.
+    """
+    judged = (
+        labels.select("txn_id", "labelled_at", "is_fraud", C.wall_clock_instant("labelled_at").alias("_judged"))
+        .withWatermark("_judged", lateness)
+        .dropDuplicates(["txn_id", "_judged"])
+    )
+    carried = ["customer_id", "timestamp", "amount", "currency", "ingested_at"]
+    arrived = pending.select(
+        F.col("txn_id").alias("_txn_id"), *carried, C.wall_clock_instant("ingested_at").alias("_arrived")
+    ).withWatermark("_arrived", lateness)
+    near = F.expr(f"_judged BETWEEN _arrived - INTERVAL {within} AND _arrived + INTERVAL {within}")
+    matched = judged.join(arrived, (F.col("txn_id") == F.col("_txn_id")) & near)
+    return _append_parquet(matched.select("txn_id", "labelled_at", "is_fraud", *carried), out, checkpoint, available_now)
+
+
 # Aggregating jobs -----------------------------------------------------------------------
 
 
@@ -179,6 +209,7 @@ def _merge_groups(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int],
             list(keys),
             BATCH_VERSION,
         )
+        versioned.compact_every(batch.sparkSession, root, epoch, list(keys), BATCH_VERSION, COMPACT_EVERY)
 
     return merge
 
@@ -236,6 +267,7 @@ def upsert_prepared_stream(raw: DataFrame, root: str, checkpoint: str, available
 
     def merge(batch: DataFrame, epoch: int) -> None:
         U.apply_prepared_batch(batch.sparkSession, root, batch, _batch_id(epoch))
+        versioned.compact_every(batch.sparkSession, root, epoch, U.KEY, U.VERSION, COMPACT_EVERY)
 
     return _start(raw.writeStream.foreachBatch(merge), checkpoint, available_now)
 
