@@ -3,7 +3,8 @@
 Texts become templates: numbers, units and capitalised words turn into typed placeholders. Runs
 of template words are hashed and joined with those of the benchmark. A hit counts only if the
 words behind the placeholders correspond one to one, as they do when someone has put new values
-into a question. Plain lower-case runs are joined as well, for copies whose case was changed.
+into a question. Runs of little but placeholders would fit any list of numbers or names, so they don't
+count. Plain lower-case runs are joined as well, for such lists and copies whose case was changed.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ UNITS = [
     "s", "ms", "seconds", "minutes", "hours", "days", "weeks", "months", "years",
     "dollars", "euros", "cents", "percent", "degrees", "km/h", "mph", "m/s", "kwh", "watts", "volts",
 ]
+#: Words that open a question: in capitals they are no names.
+QUESTION_WORDS = ["what", "which", "who", "whom", "whose", "when", "where", "why", "how"]
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„‘’…–—"
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+#: Words other than placeholders that a template run needs.
+ORDINARY_WORDS = 3
 #: Bits of the filter that lets through the documents' runs which may occur in the benchmark.
 FILTER_BITS = 24
 
@@ -38,7 +43,7 @@ def _templates(words: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
     lower = pc.utf8_lower(bare)
     number = pc.match_substring_regex(bare, r"^[0-9][0-9.,:/]*$")
     unit = pc.is_in(lower, pa.array(UNITS, lower.type))
-    name = pc.match_substring_regex(bare, r"^\p{Lu}")
+    name = pc.and_not(pc.match_substring_regex(bare, r"^\p{Lu}"), pc.is_in(lower, pa.array(QUESTION_WORDS, lower.type)))
     cases = pc.make_struct(number, unit, name)
     return bare, lower, pc.case_when(cases, *(pa.scalar(x, lower.type) for x in (NUMBER, UNIT, NAME)), lower)
 
@@ -56,6 +61,7 @@ def _windows(rows: DataFrame, size: int, wanted: np.ndarray | None = None) -> Da
             full = pc.not_equal(bare, "").to_numpy(zero_copy_only=False)
             codes, bounds = keep_words(codes, bounds, full[codes])
             slot = pc.not_equal(lower, template).to_numpy(zero_copy_only=False)[codes]
+            ordinary = np.concatenate(([0], np.cumsum(~slot)))
             for form, exact in ((template, False), (lower, True)):
                 hashes, texts, positions = window_hashes(hash_strings(form)[codes], bounds, size)
                 if exact:
@@ -64,6 +70,10 @@ def _windows(rows: DataFrame, size: int, wanted: np.ndarray | None = None) -> Da
                     low = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
                     found = np.flatnonzero(wanted[low >> 3] >> (low & 7).astype(np.uint8) & 1)
                     hashes, texts, positions = hashes[found], texts[found], positions[found]
+                if not exact:
+                    starts = bounds[texts] + positions
+                    found = np.flatnonzero(ordinary[starts + size] - ordinary[starts] >= ORDINARY_WORDS)
+                    hashes, texts, positions = hashes[found], texts[found], positions[found]
                 slots = [[]] * len(hashes)
                 if not exact:
                     starts = (bounds[texts] + positions).tolist()

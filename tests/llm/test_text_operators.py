@@ -176,6 +176,15 @@ def test_leaks_are_found_also_with_new_values(spark):
     assert find_benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_lists_of_values_are_no_leaks(spark):
+    item = "What comes next: 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024?"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = ["we counted 31 35 40 41 47 52 58 63 66 70 of them", item.upper(), "What comes next: 3, 9, 27, 81, 243, 729, 2187, 6561, 19683, 59049?", item[17:]]
+    docs = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], DOCS)
+    found = {(r.doc_id, r.coverage, r.verbatim) for r in find_benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1.0, True), (2, 0.25, False), (3, 0.25, True)}
+
+
 def test_nearest_vectors_reach_the_recall_and_are_exact(spark):
     random_rows = np.random.default_rng(2).normal(size=(1500, 24))
     rows = [(k, v.tolist()) for k, v in enumerate(random_rows)] + [(1500 + k, random_rows[40].tolist()) for k in range(30)]
