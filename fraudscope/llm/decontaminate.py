@@ -9,6 +9,7 @@ count. Plain lower-case runs are joined as well, for such lists and copies whose
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -48,10 +49,11 @@ def _templates(words: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
     return bare, lower, pc.case_when(cases, *(pa.scalar(x, lower.type) for x in (NUMBER, UNIT, NAME)), lower)
 
 
-def _windows(rows: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Hashed runs of ``size`` words of ``rows`` (id, text), with the words behind placeholders.
+def _windows(rows: DataFrame, lengths: list[int], wanted: np.ndarray | None = None) -> DataFrame:
+    """Hashed runs of words of ``rows`` (id, text), with the words behind placeholders.
 
-    ``wanted`` is a filter over the hashes' low bits; without it all runs are returned.
+    ``wanted`` is a filter over the hashes' low bits. Without it the rows are benchmark items: they
+    have all runs of the greatest length, or if they are shorter, one run of all their words.
     """
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,61 +64,65 @@ def _windows(rows: DataFrame, size: int, wanted: np.ndarray | None = None) -> Da
             codes, bounds = keep_words(codes, bounds, full[codes])
             slot = pc.not_equal(lower, template).to_numpy(zero_copy_only=False)[codes]
             ordinary = np.concatenate(([0], np.cumsum(~slot)))
-            for form, exact in ((template, False), (lower, True)):
-                hashes, texts, positions = window_hashes(hash_strings(form)[codes], bounds, size)
+            forms = ((hash_strings(template)[codes], False), (hash_strings(lower)[codes], True))
+            for length, (words, exact) in itertools.product(lengths, forms):
+                hashes, texts, positions = window_hashes(words, bounds, length)
                 if exact:
                     hashes = ~hashes
-                if wanted is not None:
+                if wanted is None:
+                    found = np.flatnonzero((length == max(lengths)) | (np.diff(bounds)[texts] == length))
+                else:
                     low = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
                     found = np.flatnonzero(wanted[low >> 3] >> (low & 7).astype(np.uint8) & 1)
-                    hashes, texts, positions = hashes[found], texts[found], positions[found]
+                hashes, texts, positions = hashes[found], texts[found], positions[found]
                 if not exact:
                     starts = bounds[texts] + positions
-                    found = np.flatnonzero(ordinary[starts + size] - ordinary[starts] >= ORDINARY_WORDS)
+                    found = np.flatnonzero(ordinary[starts + length] - ordinary[starts] >= ORDINARY_WORDS)
                     hashes, texts, positions = hashes[found], texts[found], positions[found]
                 slots = [[]] * len(hashes)
                 if not exact:
                     starts = (bounds[texts] + positions).tolist()
-                    slots = [bare.take(pa.array(codes[a : a + size][slot[a : a + size]])).to_pylist() for a in starts]
+                    slots = [bare.take(pa.array(codes[a : a + length][slot[a : a + length]])).to_pylist() for a in starts]
                 yield pa.RecordBatch.from_arrays(
                     [
                         chunk.column("id").take(pa.array(texts)),
                         pa.array(positions, pa.int64()),
+                        pa.array(np.full(len(hashes), length)),
                         pa.array(hashes.view(np.int64)),
                         pa.array(slots, pa.list_(pa.string())),
                         pa.array(np.full(len(hashes), exact)),
                     ],
-                    ["id", "position", "run", "slots", "exact"],
+                    ["id", "position", "length", "run", "slots", "exact"],
                 )
 
-    return rows.mapInArrow(hashed, "id long, position long, run long, slots array<string>, exact boolean")
+    return rows.mapInArrow(hashed, "id long, position long, length long, run long, slots array<string>, exact boolean")
 
 
-def _filter_of(runs: DataFrame) -> np.ndarray:
-    """A bit per low part of the benchmark's hashes: 2 MB at most, however many there are."""
+def _filter_of(runs: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """A bit per low part of the benchmark's hashes, 2 MB however many there are, and the runs' lengths."""
     low = f"(run & {(1 << FILTER_BITS) - 1})"
-    bits = runs.groupBy(F.expr(f"{low} >> 3").alias("byte")).agg(F.expr(f"bit_or(1 << CAST({low} & 7 AS INT))").alias("bits"))
+    bits = runs.groupBy("length", F.expr(f"{low} >> 3").alias("byte")).agg(F.expr(f"bit_or(1 << CAST({low} & 7 AS INT))").alias("bits"))
     found = bits.toPandas()
     out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    out[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return out
+    np.bitwise_or.at(out, found["byte"].to_numpy(np.int64), found["bits"].to_numpy(np.uint8))
+    return out, sorted(found["length"].unique().tolist())
 
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10, min_coverage: float = 0.2) -> DataFrame:
     """A row per document and benchmark item it holds: ``doc_id``, ``item_id``, ``matched_runs``,
     ``coverage`` (share of the item's runs found) and ``verbatim`` (false if values were changed).
 
-    A run is ``size`` words; a hit needs ``min_coverage`` of the item's runs. Items with fewer words
-    than ``size`` can't be told from ordinary phrases and match nothing, as do null and empty texts.
+    A run is ``size`` words; a hit needs ``min_coverage`` of the item's runs. An item with fewer words
+    is one run, found wherever all its words stand in a row. Null and empty texts match nothing.
     Rows that share an id count as one document or item. Other columns are not read.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").filter("text IS NOT NULL").distinct()
-    runs = _windows(items, size)
-    wanted = _filter_of(runs)
+    runs = _windows(items, list(range(1, size + 1)))
+    wanted, lengths = _filter_of(runs)
     runs = runs.select(F.col("id").alias("item_id"), F.col("position").alias("at"), "run", F.col("slots").alias("own"), "exact")
     totals = runs.filter("exact").groupBy("item_id").agg(F.count_distinct("at").alias("runs"))
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    hits = _windows(rows, size, wanted).drop("exact").join(runs, "run")
+    hits = _windows(rows, lengths, wanted).drop("exact", "length").join(runs, "run")
     pairs = F.array_distinct(F.arrays_zip("own", "slots"))
     one_to_one = (F.size(pairs) == F.size(F.array_distinct("own"))) & (F.size(pairs) == F.size(F.array_distinct("slots")))
     found = (

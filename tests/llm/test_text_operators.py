@@ -185,6 +185,15 @@ def test_lists_of_values_are_no_leaks(spark):
     assert found == {(1, 1.0, True), (2, 0.25, False), (3, 0.25, True)}
 
 
+def test_leaks_of_short_items_are_found(spark):
+    items = [(1, "How many moons does Mars have?"), (2, "Tom has 5 apples. How many are left?"), (3, "..."), (4, "Why?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [f"{words(1, 30)} how many moons does mars have {words(2, 30)}", "Ann has 7 apples. How many are left?", "how many moons does it have", "Why?", "..."]
+    docs = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], DOCS)
+    found = {(r.doc_id, r.item_id, r.coverage, r.verbatim) for r in find_benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1, 1.0, True), (1, 2, 1.0, False), (3, 4, 1.0, True)}
+
+
 def test_nearest_vectors_reach_the_recall_and_are_exact(spark):
     random_rows = np.random.default_rng(2).normal(size=(1500, 24))
     rows = [(k, v.tolist()) for k, v in enumerate(random_rows)] + [(1500 + k, random_rows[40].tolist()) for k in range(30)]
