@@ -14,6 +14,15 @@ from fraudscope.llm.storage import stored
 from fraudscope.sources.tables import read_table
 
 
+#: Column that tells rows apart whose ids are missing or repeated.
+ROW = "_row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key per row, stored so that every later read sees the same keys."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without text in any language: null, empty or without a letter."""
     found = identify_languages(docs, language_samples(docs))
@@ -27,15 +36,26 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    first = near_duplicate_groups(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near-duplicates keep the document with the smallest id.
+
+    Rows that repeat an id and its text are one document, also if it has no words. A row without an
+    id is a document of its own, which gives way to those with one.
+    """
+    rows = with_row_keys(docs)
+    groups = near_duplicate_groups(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    unnamed = F.when(F.col("doc_id").isNull(), F.col(ROW))
+    once = rows.groupBy("doc_id", F.xxhash64("text"), unnamed).agg(F.min(ROW).alias(ROW)).select("doc_id", ROW)
+    members = groups.select(F.col("doc_id").alias(ROW), "class_id").join(once, ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
+    kept = members.groupBy("class_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = find_benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    leaks = find_benchmark_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -111,12 +111,12 @@ def language_samples(labelled: DataFrame, size: int = 24_000, texts: int = 100)
     the bytes evenly. Rows without text or language are left out.
     """
     labelled = labelled.select("lang", "text").filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    found = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    order = F.xxhash64("text")
+    found = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.count_distinct(order).alias("texts")).collect()}
     if not found:
         return {}
     scale = 1_000_000
     share = F.create_map(*(F.lit(x) for lang, n in found.items() for x in (lang, min(scale, 4 * texts * scale // n + 1))))
-    order = F.xxhash64("text")
     part = F.substring("text", 1, size // 20)
     few = labelled.filter(F.pmod(order, F.lit(scale)) < share[F.col("lang")]).groupBy("lang", order.alias("hash")).agg(F.min(part).alias("part"))
     samples: dict[str, bytes] = {lang: b"" for lang in sorted(found)}

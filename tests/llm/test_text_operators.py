@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fraudscope.llm.components import connected_components
 from fraudscope.llm.decontaminate import find_benchmark_leaks
 from fraudscope.llm.edit_counts import TokenTree, apply_edits, leaf_texts, with_token_leaves
@@ -194,6 +195,20 @@ def test_leaks_of_short_items_are_found(spark):
     assert found == {(0, 1, 1.0, True), (1, 2, 1.0, False), (3, 4, 1.0, True)}
 
 
+def test_the_corpus_keeps_one_row_per_document_also_without_ids(spark, scratch):
+    item = "so seven and seven make a sum that is as large as fourteen for all who count"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    same, own = words(1, 40), words(2, 40)
+    rows = [(5, same), (5, same), (3, same), (3, same), (None, same), (None, own), (None, own), (7, ""), (7, ""), (8, ""), (None, item), (9, item)]
+    docs = spark.createDataFrame([(k, t, None, None) for k, t in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    by_id = lambda found: sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+    assert kept.columns == docs.columns
+    assert by_id(kept) == sorted([(3, same), (None, own), (7, ""), (8, ""), (9, item)], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs.filter("doc_id IS NULL"), scratch)
+    assert by_id(clean) == sorted([(None, same), (None, own), (None, own)], key=str)
+
+
 def test_nearest_vectors_reach_the_recall_and_are_exact(spark):
     random_rows = np.random.default_rng(2).normal(size=(1500, 24))
     rows = [(k, v.tolist()) for k, v in enumerate(random_rows)] + [(1500 + k, random_rows[40].tolist()) for k in range(30)]
@@ -273,6 +288,13 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in identify_languages(tests, language_samples(docs.limit(0))).collect()} == {"und"}
 
 
+def test_languages_of_many_copies_are_sampled(spark):
+    rows = [(k, words(k % 3, 20), "aa", None) for k in range(6000)] + [(k, words(k, 20), "bb", None) for k in range(10, 20)]
+    samples = language_samples(spark.createDataFrame(rows, DOCS))
+    assert sorted(samples["aa"].decode().split("\n")) == sorted(words(k, 20) for k in range(3))
+    assert len(samples["bb"].split(b"\n")) == 10
+
+
 def test_the_automaton_knows_just_the_substrings():
     text = b"abcbcababc"
     steps = suffix_automaton(text)
