@@ -10,6 +10,7 @@ from fraudscope.llm.language_id import identify_languages, language_samples
 from fraudscope.llm.line_dedup import drop_shared_lines
 from fraudscope.llm.near_duplicates import near_duplicate_groups
 from fraudscope.llm.packing import pack_documents
+from fraudscope.llm.source_divergence import SOURCE_DIVERGENCE_SQL, source_divergence
 from fraudscope.llm.token_files import read_token_files, write_token_files
 from fraudscope.llm.toxicity import learn_examples, score_toxicity
 from fraudscope.llm.vector_search import nearest_vectors
@@ -78,3 +79,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates and the number of documents it is linked to."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), similarity=0.8, size=5)
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language depart from each other, and the words that set each apart."""
+    return source_divergence(read_table(spark, tables_dir, "documents"), min_documents=30, top_terms=50)
