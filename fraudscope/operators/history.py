@@ -98,3 +98,29 @@ def customer_history_features(raw: DataFrame) -> DataFrame:
         F.when(known & F.col("currency").isNotNull(), F.try_divide(F.col("spent").cast("double"), F.col("amounts"))).alias("prior_mean_amount"),
         *[F.when(known & F.col(c).isNotNull(), F.col(f"first_{c}") >= F.col("pos")).alias(f"new_{c}") for c in ["merchant", "device", "country"]],
     )
+
+
+def previous_transactions(raw: DataFrame, pending: DataFrame) -> DataFrame:
+    """``(txn_id, previous_txn_id, seconds_since, distance_change, same_device)`` per row of ``pending``.
+
+    The previous transaction is the customer's last one with an earlier time, among the current versions of
+    ``raw`` and all of ``pending``. Ties go to the greater ``txn_id``, then to ``pending``. Without one,
+    without a customer or without a time, all other columns are null.
+    """
+    cols = ["customer_id", "timestamp", "txn_id", "distance_from_home", "device_fingerprint"]
+    history = latest_versions(raw.select("ingested_at", *cols)).select(*cols, F.lit(False).alias("pending"))
+    asked = pending.select(*cols, F.lit(True).alias("pending"))
+    rows = history.unionByName(asked).dropna(subset=["customer_id", "timestamp"]).withColumn("pos", C.wall_clock_micros("timestamp"))
+    rows = rows.withColumns({
+        "hour": F.floor(F.col("pos") / HOUR_MICROS),
+        "own": F.struct("pos", "txn_id", "pending", "distance_from_home", "device_fingerprint"),
+    })
+    found = _with_totals_before(rows, ["customer_id"], {"previous": (F.max, "own", F.greatest)}).where("pending")
+    result = {
+        "previous_txn_id": F.col("previous.txn_id"),
+        "seconds_since": (F.col("pos") - F.col("previous.pos")) / 1_000_000,
+        "distance_change": F.col("distance_from_home") - F.col("previous.distance_from_home"),
+        "same_device": F.col("device_fingerprint") == F.col("previous.device_fingerprint"),
+    }
+    unknown = asked.where("customer_id IS NULL OR timestamp IS NULL").select("txn_id")
+    return found.select("txn_id", *[c.alias(n) for n, c in result.items()]).unionByName(unknown, allowMissingColumns=True)

@@ -11,6 +11,8 @@ hundred grouped rows, never over transactions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,3 +68,19 @@ def merchant_fraud_trend(raw: DataFrame) -> DataFrame:
         .withColumn("rate_change", F.col("fraud_rate") - F.col("prev_fraud_rate"))
         .orderBy(F.col("merchant_category").asc_nulls_first(), F.col("week_start").asc_nulls_first())
     )
+
+
+def fraud_rate_subtotals(raw: DataFrame, levels: Sequence[str] = ("country", "city_size", "channel")) -> DataFrame:
+    """``(level, *levels, txn_count, fraud_count, fraud_rate)`` for every subset of ``levels``.
+
+    ``level`` names the subset's columns, or is ``total`` for none; columns outside it are null. A null value
+    inside it is a group of its own. Labelled current versions count.
+
+    Transactions are counted once per full combination; the subtotals are made from those few rows.
+    """
+    labelled = _current(raw, *levels, "is_fraud").where(F.col("is_fraud").isNotNull())
+    counts = labelled.groupBy(*levels).agg(F.count("*").alias("n"), F.count_if("is_fraud").alias("f"))
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels])
+    totals = counts.cube(*levels).agg(names.alias("level"), F.sum("n").alias("txn_count"), F.sum("f").alias("fraud_count"))
+    level = F.coalesce(F.nullif("level", F.lit("")), F.lit("total"))
+    return totals.select(level.alias("level"), *levels, "txn_count", "fraud_count", (F.col("fraud_count") / F.col("txn_count")).alias("fraud_rate"))

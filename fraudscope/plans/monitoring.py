@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope import schema as S
-from fraudscope.operators import drift, history, linkage, profile
+from fraudscope.operators import day_summaries, drift, history, linkage, profile, sessions, trends
 from fraudscope.operators.prepare import prepare
 from fraudscope.operators.versions import latest_transaction_versions
+from fraudscope.session import run_folder
 from fraudscope.sources.tables import card_txns, pending_txns
 
 
@@ -43,6 +44,29 @@ def pending_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.feature_drift(labelled, prepare(pending))
 
 
+def customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers' sessions between half hours of quiet, with spend and fraud per currency."""
+    return sessions.customer_sessions(card_txns(spark, tables_dir))
+
+
+def pending_previous_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer's last transaction before each pending one."""
+    return history.previous_transactions(card_txns(spark, tables_dir), pending_txns(spark, tables_dir))
+
+
+def fraud_rate_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rates at every level of country, city size and channel."""
+    return trends.fraud_rate_subtotals(card_txns(spark, tables_dir))
+
+
+def customers_by_day_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers in the 1, 7 and 30 days up to each day, from summaries stored first."""
+    folder = run_folder(spark, "customers-by-day")
+    summaries = day_summaries.customer_summaries(card_txns(spark, tables_dir))
+    summaries.write.parquet(folder)
+    return day_summaries.customers_in_ranges(spark.read.schema(summaries.schema).parquet(folder))
+
+
 _CURRENT = "SELECT * FROM card_txns QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC) = 1"
 
 _PROFILED = {c: f'"{c}"' for c in S.FULL_RAW_COLUMNS if c != "velocity_1h"} | {
@@ -113,6 +137,55 @@ WITH RECURSIVE uses AS (
 SELECT a AS customer_id, min(b) AS group_id, count(*) AS group_size FROM reached GROUP BY a
 """
 
+CUSTOMER_SESSIONS_SQL = f"""
+WITH t AS (
+  SELECT *, coalesce("timestamp" - lag("timestamp") OVER w >= INTERVAL 30 MINUTE, true) AS opens
+  FROM ({_CURRENT}) WHERE customer_id IS NOT NULL AND "timestamp" IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_id ORDER BY "timestamp", txn_id)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY customer_id ORDER BY "timestamp", txn_id) AS session FROM t
+), whole AS (
+  SELECT *, min("timestamp") OVER s AS session_start, max("timestamp") OVER s AS session_end
+  FROM numbered WINDOW s AS (PARTITION BY customer_id, session)
+)
+SELECT customer_id, session_start, session_end, currency, count(*) AS txn_count, count(*) FILTER (WHERE is_fraud) AS fraud_count,
+       CAST(sum(CAST(amount AS DECIMAL(28, 6))) AS DOUBLE) AS amount
+FROM whole GROUP BY customer_id, session_start, session_end, currency
+"""
+
+PENDING_PREVIOUS_TRANSACTION_SQL = f"""
+WITH known AS (
+  SELECT txn_id, false AS pending, customer_id, "timestamp", distance_from_home, device_fingerprint FROM ({_CURRENT})
+  UNION ALL SELECT txn_id, true, customer_id, "timestamp", distance_from_home, device_fingerprint FROM pending_txns
+), pairs AS (
+  SELECT p.txn_id, k.txn_id AS previous_txn_id, epoch_us(p."timestamp") - epoch_us(k."timestamp") AS since,
+         p.distance_from_home - k.distance_from_home AS distance_change, p.device_fingerprint = k.device_fingerprint AS same_device,
+         row_number() OVER (PARTITION BY p.txn_id ORDER BY k."timestamp" DESC, k.txn_id DESC, k.pending DESC) AS place
+  FROM pending_txns p JOIN known k ON p.customer_id = k.customer_id AND k."timestamp" < p."timestamp"
+)
+SELECT txn_id, previous_txn_id, since / 1000000 AS seconds_since, distance_change, same_device
+FROM pending_txns LEFT JOIN (SELECT * FROM pairs WHERE place = 1) USING (txn_id)
+"""
+
+FRAUD_RATE_SUBTOTALS_SQL = f"""
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'country' END,
+                                      CASE WHEN grouping(city_size) = 0 THEN 'city_size' END,
+                                      CASE WHEN grouping(channel) = 0 THEN 'channel' END), ''), 'total') AS level,
+       country, city_size, channel, count(*) AS txn_count, count(*) FILTER (WHERE is_fraud) AS fraud_count,
+       count(*) FILTER (WHERE is_fraud) / count(*) AS fraud_rate
+FROM ({_CURRENT}) WHERE is_fraud IS NOT NULL
+GROUP BY CUBE (country, city_size, channel) HAVING count(*) > 0
+"""
+
+#: The exact numbers that the estimates of ``customers_by_day_range`` stand for.
+EXACT_CUSTOMERS_BY_DAY_RANGE_SQL = """
+WITH t AS (SELECT DISTINCT CAST("timestamp" AS DATE) AS day, customer_id FROM card_txns WHERE "timestamp" IS NOT NULL)
+SELECT last_day, day_count, count(DISTINCT customer_id) AS customers
+FROM (SELECT DISTINCT day AS last_day FROM t) CROSS JOIN (VALUES (1), (7), (30)) AS r(day_count)
+JOIN t ON day > last_day - day_count AND day <= last_day
+GROUP BY last_day, day_count
+"""
+
 _FEATURES = [f.removesuffix("_index") for f in S.FEATURE_COLUMNS]
 _PARTS = {
     "date": 'year("timestamp") * 10000 + month("timestamp") * 100 + day("timestamp")',

@@ -28,6 +28,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from fraudscope.session import join_path
@@ -161,16 +162,16 @@ def _latest_snapshot(spark: SparkSession, root: str) -> tuple[str | None, set[st
 
 
 def read_current(
-    spark: SparkSession, root: str, key: str | Sequence[str], version: str
+    spark: SparkSession, root: str, key: str | Sequence[str], version: str, schema: str | T.StructType | None = None
 ) -> DataFrame:
     """The current table: per key, its newest record over all committed batches.
 
+    Without any committed row the result is empty and needs ``schema``.
+
     Reads the latest complete snapshot (if any) and only the committed batches it does not
     cover; the batch filter is a partition filter, so other batch folders are never opened.
     """
     done = committed_batches(spark, root)
-    if not done:
-        raise ValueError(f"no committed batch under {root}")
     snap_id, covered = _latest_snapshot(spark, root)
     pending = _batches_with_data(spark, root, [b for b in done if b not in covered])
     parts = []
@@ -181,7 +182,9 @@ def read_current(
         folders = [join_path(base, f"{BATCH_COLUMN}={b}") for b in pending]
         parts.append(spark.read.option("basePath", base).parquet(*folders).drop(BATCH_COLUMN))
     if not parts:
-        raise ValueError(f"no committed rows under {root}")
+        if schema is None:
+            raise ValueError(f"no committed rows under {root}")
+        return spark.createDataFrame([], schema)
     current = parts[0]
     for p in parts[1:]:
         current = current.unionByName(p)

@@ -42,7 +42,8 @@ BATCH_VERSION = "_batch"
 COMPACT_EVERY = 50  # micro-batches between two compactions of a keyed table
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_stream(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query; with ``available_now`` it takes what has arrived and stops."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -51,7 +52,7 @@ def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> St
 
 def _append_parquet(df: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.format("parquet").outputMode("append").option("path", out)
-    return _start(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)
 
 
 def _batch_id(epoch: int) -> str:
@@ -199,7 +200,9 @@ def match_late_labels_stream(
 # Aggregating jobs -----------------------------------------------------------------------
 
 
-def _merge_groups(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def merge_groups(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """Merge each micro-batch's groups into the table at ``root``; the latest micro-batch wins."""
+
     def merge(batch: DataFrame, epoch: int) -> None:
         versioned.apply_batch(
             batch.sparkSession,
@@ -217,8 +220,8 @@ def _merge_groups(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int],
 def _grouped_stream(
     grouped: DataFrame, keys: Sequence[str], root: str, checkpoint: str, available_now: bool
 ) -> StreamingQuery:
-    writer = grouped.writeStream.outputMode("update").foreachBatch(_merge_groups(root, keys))
-    return _start(writer, checkpoint, available_now)
+    writer = grouped.writeStream.outputMode("update").foreachBatch(merge_groups(root, keys))
+    return start_stream(writer, checkpoint, available_now)
 
 
 def _read_groups(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
@@ -269,7 +272,7 @@ def upsert_prepared_stream(raw: DataFrame, root: str, checkpoint: str, available
         U.apply_prepared_batch(batch.sparkSession, root, batch, _batch_id(epoch))
         versioned.compact_every(batch.sparkSession, root, epoch, U.KEY, U.VERSION, COMPACT_EVERY)
 
-    return _start(raw.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return start_stream(raw.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def read_upserted(spark: SparkSession, root: str) -> DataFrame:
@@ -307,7 +310,7 @@ def csv_feed_stream(files: DataFrame, root: str, checkpoint: str, available_now:
             classified.unpersist()
         versioned.append_batch(spark, files_root, new.select("file_name").distinct(), bid)
 
-    return _start(files.writeStream.foreachBatch(ingest), checkpoint, available_now)
+    return start_stream(files.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
 def read_feed_rows(spark: SparkSession, root: str) -> DataFrame:
