@@ -15,7 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fraudscope import schema as S
 from fraudscope.operators.prepare import prepare
 from fraudscope.session import run_folder
 from fraudscope.sources import versioned
@@ -23,6 +25,7 @@ from fraudscope.sources.tables import card_txns
 
 KEY = "txn_id"
 VERSION = "ingested_at"
+PREPARED_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [(KEY, T.LongType()), *S.PREPARED_FIELDS, S.INGESTED_FIELD]])
 
 
 def prepared_with_version(raw: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def apply_prepared_batch(spark: SparkSession, root: str, raw_batch: DataFrame, b
 
 def read_prepared_current(spark: SparkSession, root: str) -> DataFrame:
     """The current prepared table at ``root``: one row per transaction id."""
-    return versioned.read_current(spark, root, KEY, VERSION)
+    return versioned.read_current(spark, root, KEY, VERSION, PREPARED_SCHEMA)
 
 
 def ntz_literal(value) -> Column:

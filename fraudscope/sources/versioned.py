@@ -201,13 +201,15 @@ def compact_every(
         compact(spark, root, key, version)
 
 
-def compact(spark: SparkSession, root: str, key: str | Sequence[str], version: str) -> str:
-    """Fold every committed batch into a new snapshot; returns its number.
+def compact(spark: SparkSession, root: str, key: str | Sequence[str], version: str) -> str | None:
+    """Fold every committed batch into a new snapshot; returns its number, or None if no batch has rows.
 
     The snapshot is written to a new folder and its list of covered batches last, so a
     reader never sees a half-written snapshot and an interrupted compaction is harmless.
     """
     done = committed_batches(spark, root)
+    if not _batches_with_data(spark, root, done):
+        return None
     current = read_current(spark, root, key, version)
     last, covered_before = _latest_snapshot(spark, root)
     if last is not None and covered_before >= set(done):

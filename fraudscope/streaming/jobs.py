@@ -224,8 +224,8 @@ def _grouped_stream(
     return start_stream(writer, checkpoint, available_now)
 
 
-def _read_groups(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    return versioned.read_current(spark, root, list(keys), BATCH_VERSION).drop(BATCH_VERSION)
+def _read_groups(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> DataFrame:
+    return versioned.read_current(spark, root, list(keys), BATCH_VERSION, f"{schema}, {BATCH_VERSION} long").drop(BATCH_VERSION)
 
 
 def class_balance_stream(raw: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -234,7 +234,7 @@ def class_balance_stream(raw: DataFrame, root: str, checkpoint: str, available_n
 
 
 def read_class_balance(spark: SparkSession, root: str) -> DataFrame:
-    return _read_groups(spark, root, ["is_fraud"]).select("is_fraud", "count")
+    return _read_groups(spark, root, ["is_fraud"], "is_fraud boolean, count long").select("is_fraud", "count")
 
 
 def fraud_amount_stream(raw: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -245,7 +245,7 @@ def fraud_amount_stream(raw: DataFrame, root: str, checkpoint: str, available_no
 
 def read_fraud_amount(spark: SparkSession, root: str) -> DataFrame:
     """The fraud amount report from the running totals: money text, largest first."""
-    return R.fraud_amount_report(_read_groups(spark, root, ["country", "currency"]))
+    return R.fraud_amount_report(_read_groups(spark, root, ["country", "currency"], "country string, currency string, _total decimal(38,6)"))
 
 
 def fraud_customers_stream(raw: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -255,7 +255,7 @@ def fraud_customers_stream(raw: DataFrame, root: str, checkpoint: str, available
 
 def read_top_fraud_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the most fraud so far, ties by customer id (null first)."""
-    return R.top_customers_report(_read_groups(spark, root, ["customer_id"]), k)
+    return R.top_customers_report(_read_groups(spark, root, ["customer_id"], "customer_id string, count long"), k)
 
 
 # Merging jobs ---------------------------------------------------------------------------
