@@ -1,10 +1,11 @@
 """Find documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, units and capitalised words turn into typed placeholders. Runs
-of template words are hashed and joined with those of the benchmark. A hit counts only if the
-words behind the placeholders correspond one to one, as they do when someone has put new values
-into a question. Runs of little but placeholders would fit any list of numbers or names, so they don't
-count. Plain lower-case runs are joined as well, for such lists and copies whose case was changed.
+of template words are hashed and joined with those of the benchmark. Hits count only if the words
+behind the placeholders correspond one to one over the whole item, as they do when someone has put new
+values into a question. Runs of little but placeholders would fit any list of numbers or names, so they
+don't count. Plain lower-case runs are joined as well, for such lists and copies whose case was changed.
+An item of a few words says little in the middle of a sentence, so it must fill sentences or lines.
 """
 
 from __future__ import annotations
@@ -34,8 +35,14 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„‘’…–
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 #: Words other than placeholders that a template run needs.
 ORDINARY_WORDS = 3
+#: Items with fewer words must begin and end where sentences or lines do.
+EMBEDDED_WORDS = 5
+#: The end of a sentence or line, and the word put there while texts are split.
+SENTENCE_END, BREAK = r"([.!?:][^\pL\pN\s]*)\s|\n", "\x1e"
 #: Bits of the filter that lets through the documents' runs which may occur in the benchmark.
 FILTER_BITS = 24
+#: Bytes of text whose runs are hashed at a time; every run takes many times the bytes of its first word.
+HASHED_BYTES = 2 << 20
 
 
 def _templates(words: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
@@ -57,10 +64,17 @@ def _windows(rows: DataFrame, lengths: list[int], wanted: np.ndarray | None = No
     """
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            codes, bounds, vocabulary = split_words(texts_of(chunk))
+        for chunk in text_chunks(batches, size=HASHED_BYTES):
+            texts = texts_of(chunk)
+            if min(lengths) < EMBEDDED_WORDS:
+                texts = pc.replace_substring_regex(texts, SENTENCE_END, rf"\1 {BREAK} ")
+            codes, bounds, vocabulary = split_words(texts)
             bare, lower, template = _templates(vocabulary)
-            full = pc.not_equal(bare, "").to_numpy(zero_copy_only=False)
+            ends = pc.equal(vocabulary, BREAK).to_numpy(zero_copy_only=False)
+            full = pc.not_equal(bare, "").to_numpy(zero_copy_only=False) & ~ends
+            kept_before = np.concatenate(([0], np.cumsum(full[codes])))
+            edges = np.zeros(kept_before[-1] + 1, bool)
+            edges[kept_before[np.flatnonzero(ends[codes])]] = edges[kept_before[bounds]] = True
             codes, bounds = keep_words(codes, bounds, full[codes])
             slot = pc.not_equal(lower, template).to_numpy(zero_copy_only=False)[codes]
             ordinary = np.concatenate(([0], np.cumsum(~slot)))
@@ -74,6 +88,9 @@ def _windows(rows: DataFrame, lengths: list[int], wanted: np.ndarray | None = No
                 else:
                     low = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
                     found = np.flatnonzero(wanted[low >> 3] >> (low & 7).astype(np.uint8) & 1)
+                if length < EMBEDDED_WORDS:
+                    starts = (bounds[texts] + positions)[found]
+                    found = found[edges[starts] & edges[starts + length]]
                 hashes, texts, positions = hashes[found], texts[found], positions[found]
                 if not exact:
                     starts = bounds[texts] + positions
@@ -113,7 +130,8 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10,
     ``coverage`` (share of the item's runs found) and ``verbatim`` (false if values were changed).
 
     A run is ``size`` words; a hit needs ``min_coverage`` of the item's runs. An item with fewer words
-    is one run, found wherever all its words stand in a row. Null and empty texts match nothing.
+    is one run, found wherever all its words stand in a row, or if they are fewer than ``EMBEDDED_WORDS``,
+    where they fill whole sentences or lines. Null and empty texts match nothing.
     Rows that share an id count as one document or item. Other columns are not read.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").filter("text IS NOT NULL").distinct()
@@ -123,12 +141,17 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10,
     totals = runs.filter("exact").groupBy("item_id").agg(F.count_distinct("at").alias("runs"))
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     hits = _windows(rows, lengths, wanted).drop("exact", "length").join(runs, "run")
-    pairs = F.array_distinct(F.arrays_zip("own", "slots"))
-    one_to_one = (F.size(pairs) == F.size(F.array_distinct("own"))) & (F.size(pairs) == F.size(F.array_distinct("slots")))
+    # Runs that keep the item's order lie at one distance from it: these are one copy, and must agree.
+    copies = hits.groupBy("id", "item_id", (F.col("position") - F.col("at")).alias("shift")).agg(
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("own", "slots")))).alias("pairs"),
+        F.collect_set(F.struct("at", "exact")).alias("runs"),
+    )
+    one_to_one = F.size("pairs") == F.least(*[F.size(F.array_distinct(f"pairs.{side}")) for side in ("own", "slots")])
     found = (
-        hits.filter(one_to_one)
-        .groupBy(F.col("id").alias("doc_id"), "item_id")
-        .agg(F.count_distinct("at").alias("matched_runs"), F.count_distinct(F.when(F.col("exact"), F.col("at"))).alias("plain"))
+        copies.select(F.col("id").alias("doc_id"), "item_id", one_to_one.alias("agree"), F.explode("runs").alias("run"))
+        .where("agree OR run.exact")
+        .groupBy("doc_id", "item_id")
+        .agg(F.count_distinct("run.at").alias("matched_runs"), F.count_distinct(F.when(F.col("run.exact"), F.col("run.at"))).alias("plain"))
     )
     scored = found.join(totals, "item_id").withColumn("coverage", F.col("matched_runs") / F.col("runs"))
     return scored.filter(F.col("coverage") >= min_coverage).select(

@@ -195,6 +195,23 @@ def test_leaks_of_short_items_are_found(spark):
     assert found == {(0, 1, 1.0, True), (1, 2, 1.0, False), (3, 4, 1.0, True)}
 
 
+def test_very_short_items_must_fill_a_sentence(spark):
+    benchmark = spark.createDataFrame([(1, "The"), (2, "Why me?")], "item_id long, text string")
+    texts = ["The dog saw the cat.", "It was so.\nThe\nend", "Who? Why me? Nobody knows", "Tell me why me", "the", "He said: why me", "on (the). No"]
+    docs = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], DOCS)
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_leaks(docs, benchmark).collect()} == {(1, 1), (2, 2), (4, 1), (5, 2)}
+
+
+def test_new_values_must_agree_over_the_whole_item(spark):
+    item = "On Monday Alice bought apples for all of her friends and after the long walk home Alice counted what was left of them"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    one_name, two_names = item.replace("Alice", "Bob"), item.replace("Alice", "Bob", 1).replace("Alice", "Carol")
+    texts = [one_name, two_names, f"{one_name}. {one_name.replace('Bob', 'Carol')}", item]
+    docs = spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.coverage for r in find_benchmark_leaks(docs, benchmark).collect()}
+    assert found.pop(1, 0) < 0.5 and found == {0: 1.0, 2: 1.0, 3: 1.0}
+
+
 def test_the_corpus_keeps_one_row_per_document_also_without_ids(spark, scratch):
     item = "so seven and seven make a sum that is as large as fourteen for all who count"
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
