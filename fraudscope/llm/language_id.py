@@ -8,7 +8,6 @@ task steps through thousands of text segments at once.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.text_batches import text_chunks, texts_of
+from fraudscope.llm.text_batches import kept_by_worker, text_chunks, texts_of
 
 #: Texts are read in segments of so many bytes, each starting a phrase of its own.
 SEGMENT = 512
@@ -99,7 +98,6 @@ class PhraseCounter:
         return phrases
 
 
-@functools.lru_cache(maxsize=2)
 def _phrase_counters(samples: tuple[bytes, ...]) -> list[PhraseCounter]:
     return [PhraseCounter(s) for s in samples]
 
@@ -140,7 +138,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     texts_learned = tuple(samples.values())
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = _phrase_counters(texts_learned)
+        counters = kept_by_worker(_phrase_counters, texts_learned)
         weights = np.log2([[len(s) + 2] for s in texts_learned])
         for chunk in text_chunks(batches, size=4 << 20):
             texts = texts_of(chunk)

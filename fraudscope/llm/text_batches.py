@@ -6,7 +6,10 @@ done by Arrow and NumPy and a task's memory does not grow with its partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -16,6 +19,23 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 8 << 20
 
 
+@functools.lru_cache(maxsize=1)
+def kept_by_worker(make: Callable, *args) -> Any:
+    """``make(*args)``, kept for the next tasks of this Python worker until another operator keeps something.
+
+    Workers serve one stage after the other, so what each operator keeps would otherwise add up.
+    """
+    return make(*args)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, so that it counts no longer as the worker's."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``size`` bytes of text each; a longer text stands alone."""
     for batch in batches:
@@ -27,6 +47,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    give_back_memory()
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 
@@ -10,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from fraudscope.llm.text_batches import split_words
+from fraudscope.llm.text_batches import kept_by_worker, split_words
 
 #: Words whose ids a Python worker remembers, and the longest such word.
 REMEMBERED_WORDS, LONGEST_REMEMBERED = 800_000, 40
@@ -102,7 +101,6 @@ class WordEncoder:
         return sum(map(len, self._ids_of_words(ASCII_SPACE.split(text)))) // 4
 
 
-@functools.lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker and tokenizer file, shared by the tasks it runs."""
-    return WordEncoder(path)
+    """The Python worker's encoder, shared by the tasks it runs one after the other."""
+    return kept_by_worker(WordEncoder, path)
