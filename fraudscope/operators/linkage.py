@@ -15,7 +15,7 @@ def _star_links(raw: DataFrame, shared: str) -> DataFrame:
     return uses.join(smallest, shared).where("customer_id > b").select(F.col("customer_id").alias("a"), "b")
 
 
-def _smallest_members(links: DataFrame) -> DataFrame:
+def smallest_members(links: DataFrame) -> DataFrame:
     """``(a, b)``: each linked node and the smallest node it can reach, for links with a > b.
 
     Each round hangs a node's larger neighbours on its smallest neighbour, then its smaller ones
@@ -44,7 +44,7 @@ def linked_customer_groups(raw: DataFrame) -> DataFrame:
     ``group_id`` is the group's smallest id. An id without links is a group of its own.
     """
     links = _star_links(raw, "card_number").unionByName(_star_links(raw, "device_fingerprint"))
-    found = _smallest_members(links).select(F.col("a").alias("customer_id"), F.col("b").alias("group_id"))
+    found = smallest_members(links).select(F.col("a").alias("customer_id"), F.col("b").alias("group_id"))
     customers = raw.select("customer_id").dropna().distinct()
     groups = customers.join(found, "customer_id", "left").withColumn("group_id", F.coalesce("group_id", "customer_id"))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope import schema as S
-from fraudscope.operators import day_summaries, drift, history, linkage, profile, sessions, trends
+from fraudscope.operators import day_summaries, drift, history, linkage, profile, sessions, trends, typing_errors
 from fraudscope.operators.prepare import prepare
 from fraudscope.operators.versions import latest_transaction_versions
 from fraudscope.session import run_folder
@@ -22,6 +22,11 @@ def merchant_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.merchant_spelling_map(card_txns(spark, tables_dir))
 
 
+def merchant_typing_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants grouped with those that differ by a typing error."""
+    return typing_errors.merchant_typing_errors(card_txns(spark, tables_dir))
+
+
 def card_country_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards physically used in two countries within an hour."""
     return history.card_country_jumps(card_txns(spark, tables_dir))
@@ -91,6 +96,29 @@ SELECT merchant,
 FROM (SELECT merchant, count(*) AS row_count FROM card_txns WHERE merchant IS NOT NULL GROUP BY merchant)
 """
 
+#: Compares all names of similar length, from the first character (at p + 1) in which they differ.
+MERCHANT_TYPING_ERRORS_SQL = f"""
+WITH RECURSIVE m AS (
+  SELECT common_merchant, CAST(sum(row_count) AS BIGINT) AS row_count, lower(trim(common_merchant, ' ')) AS name
+  FROM ({MERCHANT_SPELLING_MAP_SQL}) GROUP BY common_merchant
+), pairs AS (
+  SELECT a.name AS a, b.name AS b, len(list_filter(range(1, length(b.name) + 1), lambda k: substr(a.name, 1, k) = substr(b.name, 1, k))) AS p
+  FROM m a JOIN m b ON length(a.name) - length(b.name) IN (0, 1) AND a.name <> b.name AND length(b.name) >= 8
+), one_way AS (
+  SELECT a, b FROM pairs
+  WHERE length(a) > length(b) AND substr(a, p + 2) = substr(b, p + 1)
+     OR length(a) = length(b) AND (substr(a, p + 2) = substr(b, p + 2)
+        OR substr(a, p + 1, 2) = reverse(substr(b, p + 1, 2)) AND substr(a, p + 3) = substr(b, p + 3))
+), links AS (
+  SELECT a, b FROM one_way UNION SELECT b, a FROM one_way
+), reached AS (
+  SELECT name AS a, name AS b FROM m UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a
+)
+SELECT x.common_merchant, first(y.common_merchant ORDER BY y.row_count DESC, y.common_merchant) AS likely_merchant,
+       count(*) AS group_size, x.row_count
+FROM m x JOIN reached ON x.name = a JOIN m y ON y.name = b GROUP BY x.common_merchant, x.row_count
+"""
+
 CARD_COUNTRY_JUMPS_SQL = f"""
 WITH used AS (
   SELECT card_number, txn_id, "timestamp", country,

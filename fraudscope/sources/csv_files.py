@@ -137,7 +137,7 @@ def read_prepared(
 
 
 def csv_writer(df: DataFrame, single_file: bool = False):
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df  # only the writing is left to one task
     return (
         out.write.mode("overwrite")
         .options(**_COMMON, **_WRITE)
@@ -161,4 +161,4 @@ def write_sample(
     (for example with ``read_prepared``) to see exactly the rows written.
     """
     sample = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
-    write_csv(sample, path, single_file=True)
+    write_csv(sample.coalesce(1), path)
