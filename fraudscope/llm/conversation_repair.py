@@ -197,7 +197,10 @@ def repair_edits(turns: DataFrame) -> DataFrame:
 
     whole, text = pa.int64(), pa.string()
     schema = pa.schema({"conv_id": whole, "step": whole, "edit": text, "role": text, "cost": whole, "position": whole, "fault": text, "illegal": pa.bool_()})
-    in_order = turns.select(F.col("conv_id").cast("long"), "position", "role", "fault").repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    rows = turns.select(F.col("conv_id").cast("long"), "position", "role", "fault")
+    # With a stated number Spark doesn't join partitions whose bytes are few but whose turns are many.
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = rows.repartition(tasks, "conv_id").sortWithinPartitions("conv_id", "position")
     return in_order.drop("position").mapInArrow(
         audit, "conv_id long, step long, edit string, role string, cost long, position long, fault string, illegal boolean"
     )
