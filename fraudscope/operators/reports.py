@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from fraudscope.functions import columns as C
 from fraudscope.operators.prepare import fraud_only
 
+TOP_CUSTOMERS = 10
+
 
 def _asc(*keys: str) -> list[Column]:
     return [F.col(k).asc_nulls_first() for k in keys]
@@ -85,12 +87,12 @@ def fraud_customer_counts(raw: DataFrame) -> DataFrame:
     return fraud_only(raw).groupBy("customer_id").agg(F.count(F.lit(1)).alias("count"))
 
 
-def top_customers_report(counts: DataFrame, k: int = 10) -> DataFrame:
+def top_customers_report(counts: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``k`` customers with the highest ``count``, ties by customer id (null first)."""
     return counts.orderBy(F.col("count").desc(), F.col("customer_id").asc_nulls_first()).limit(k)
 
 
-def top_fraud_customers(raw: DataFrame, k: int = 10) -> DataFrame:
+def top_fraud_customers(raw: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``k`` customers with the most fraud rows, ties by customer id (null first).
 
     Planned as a partial aggregate, a shuffle by customer and a bounded top-k: no task ever
@@ -123,11 +125,6 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str | Column] | None
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
-def record_count(df: DataFrame) -> DataFrame:
-    """One row holding the row count of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("record_count"))
-
-
 # The six fraud reports, in the order the reporting job runs them.
 FRAUD_REPORTS = {
     "class_balance": class_balance,
@@ -140,12 +137,19 @@ FRAUD_REPORTS = {
 
 
 def report_record_counts(raw: DataFrame) -> DataFrame:
-    """Row count of each fraud report over ``raw``, one row per report."""
-    parts = [
-        record_count(fn(raw)).select(F.lit(name).alias("report"), "record_count")
-        for name, fn in FRAUD_REPORTS.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row count of each fraud report over ``raw``, one row per report.
+
+    A report has a row per group, so its groups are counted; one scan serves all reports.
+    """
+    fraud = C.is_true("is_fraud")
+    groups = {
+        "class_balance": F.struct("is_fraud"),
+        "merchant_risk": F.struct("merchant_category", "merchant_type", "merchant"),
+        "fraud_by_location": F.struct("country", "city_size", "currency"),
+        "fraud_amount_by_country": F.when(fraud, F.struct("country", "currency")),
+        "fraud_by_channel_device": F.when(fraud, F.struct("channel", "device")),
+        "top_fraud_customers": F.when(fraud, F.struct("customer_id")),
+    }
+    counts = raw.agg(*[F.count_distinct(g).alias(name) for name, g in groups.items()])
+    counts = counts.withColumn("top_fraud_customers", F.least("top_fraud_customers", F.lit(TOP_CUSTOMERS)))
+    return counts.unpivot([], list(groups), "report", "record_count")

@@ -16,10 +16,11 @@ Output layout under the job folder:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,39 +161,59 @@ _SCORING_FEATURES = {
     "transaction_hour": "transaction_hour",
     "weekend_transaction": "CAST(weekend_transaction AS INT)",
 }
-SCORING_PREP_SQL = "SELECT *, " + ", ".join(
-    f"CAST(coalesce({expr}, 0) AS DOUBLE) AS f_{name}" for name, expr in _SCORING_FEATURES.items()
-) + " FROM __THIS__"
+
+
+def _scoring_rows(raw: DataFrame) -> DataFrame:
+    numbers = [F.expr(f"CAST(coalesce({e}, 0) AS DOUBLE)").alias(f"f_{name}") for name, e in _SCORING_FEATURES.items()]
+    return raw.select("*", *numbers)
 
 
 def _scoring_slots() -> list[str]:
     return [f if f.endswith("_index") else f"f_{f}" for f in S.FEATURE_COLUMNS]
 
 
-def fit_scoring_model(labelled_raw: DataFrame) -> PipelineModel:
-    """Fit the saved fraud model: preparation, indexers, assembler and a random forest.
+@dataclass(frozen=True)
+class ScoringModel:
+    """A fitted fraud forest with the encoder of its categorical columns; scores raw rows."""
+
+    encoder: FT.CategoryEncoder
+    forest: PipelineModel
+
+    def transform(self, raw: DataFrame) -> DataFrame:
+        return self.forest.transform(self.encoder.transform(_scoring_rows(raw)))
+
+    def save(self, path: str) -> None:
+        self.encoder.save(join_path(path, "encoder"))
+        self.forest.write().overwrite().save(join_path(path, "forest"))
+
+
+def load_scoring_model(spark: SparkSession, path: str) -> ScoringModel:
+    encoder = FT.load_encoder(spark, join_path(path, "encoder"))
+    return ScoringModel(encoder, PipelineModel.load(join_path(path, "forest")))
+
+
+def fit_scoring_model(labelled_raw: DataFrame) -> ScoringModel:
+    """Fit the fraud model on raw rows with a label: preparation, encoder and a random forest.
 
-    Trained on raw rows with a label. At scoring time unseen categorical values and nulls
-    get one extra index per column and null numeric features count as 0, so no row is
-    dropped or fails. The whole pipeline is one ``PipelineModel`` that scores raw rows.
+    At scoring time unseen categorical values and nulls get one extra index per column and
+    null numeric features count as 0, so no row is dropped or fails.
     """
     labelled = labelled_raw.where(F.col("is_fraud").isNotNull()).withColumn(
         "label", F.col("is_fraud").cast("double")
     )
-    prep_stage = SQLTransformer(statement=SCORING_PREP_SQL)
-    prepped = prep_stage.transform(labelled)
-    encoder = FT.fit_encoder(prepped)
+    rows = _scoring_rows(labelled)
+    encoder = FT.fit_encoder(rows)
     assembler = VectorAssembler(inputCols=_scoring_slots(), outputCol="features", handleInvalid="error")
-    train = assembler.transform(encoder.transform(prepped)).select("features", "label")
+    train = assembler.transform(encoder.transform(rows)).select("features", "label")
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        forest = MD.fit(train, "random_forest", FT.largest_category_count(encoder), label="label")
+        forest = MD.fit(train, "random_forest", encoder.largest_category_count(), label="label")
     finally:
         train.unpersist()
-    return PipelineModel(stages=[prep_stage, encoder, assembler, forest])
+    return ScoringModel(encoder, PipelineModel(stages=[assembler, forest]))
 
 
-def score_with(model: PipelineModel, raw: DataFrame) -> DataFrame:
+def score_with(model: ScoringModel, raw: DataFrame) -> DataFrame:
     """``(txn_id, fraud_probability, predicted_is_fraud)`` for every row of ``raw``."""
     scored = model.transform(raw)
     p = vector_to_array("probability")[1]
@@ -212,7 +233,7 @@ def score_pending_job(
     ``txn_id``; returns the scores read back.
     """
     model = fit_scoring_model(read_raw(spark, labelled_path, fmt))
-    model.write().overwrite().save(join_path(out_dir, "model"))
+    model.save(join_path(out_dir, "model"))
     scores_path = join_path(out_dir, "scores")
     pending = read_raw(spark, pending_path, fmt, required=PENDING_REQUIRED)
     write_table(score_with(model, pending), scores_path)

@@ -78,7 +78,7 @@ def model_retraining_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     training = {"current": history, "retrained": history.unionByName(added)}
     models = {name: J.fit_scoring_model(rows) for name, rows in training.items()}
-    models["retrained"].write().overwrite().save(join_path(out, "model"))
+    models["retrained"].save(join_path(out, "model"))
     parts = []
     for name, model in models.items():
         judged = J.score_with(model, test).join(test.select("txn_id", "is_fraud"), "txn_id")

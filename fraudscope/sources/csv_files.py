@@ -34,20 +34,15 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def _files_by_header(spark: SparkSession, path: str | Sequence[str]) -> list[list[str]]:
-    """The files at ``path``, those with the same first line together; only that line is read."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    codecs = hadoop.io.compress.CompressionCodecFactory(conf)
-    groups: dict[str, list[str]] = {}
-    for name in spark.read.text(path).inputFiles():
-        file = hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(name))
-        stream, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
-        lines = hadoop.util.LineReader(stream if codec is None else codec.createInputStream(stream))
-        first = hadoop.io.Text()
-        lines.readLine(first)
-        lines.close()
-        groups.setdefault(first.toString(), []).append(name)
-    return list(groups.values())
+    """The files at ``path``, those with the same first line together; files of no bytes are left out.
+
+    Tasks look for the first lines, so that the driver opens no file.
+    """
+    name = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))  # spaces and such are encoded
+    lines = spark.read.text(path).select("value", name.alias("file"), "_metadata.file_block_start")
+    lines = lines.where("file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return [r.files for r in headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()]
 
 
 def _typed(c: str, dtype: T.DataType) -> Column:

@@ -23,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -112,7 +111,7 @@ def score_stream(
 
     The model (preparation, encoders and forest) is loaded once, when the job starts.
     """
-    model = PipelineModel.load(model_path)
+    model = J.load_scoring_model(pending.sparkSession, model_path)
     return _append_parquet(J.score_with(model, pending), out, checkpoint, available_now)
 
 

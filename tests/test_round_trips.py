@@ -5,8 +5,10 @@ import os
 
 import pytest
 
+from fraudscope import schema as S
 from fraudscope.operators import approx, feed, features, velocity
 from fraudscope.operators.prepare import prepare
+from fraudscope.plans import modeling
 from fraudscope.sources import csv_files
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +20,8 @@ def test_text_survives_a_csv_round_trip(spark, scratch):
     texts = ["a\nb", "a\r\nb", "c\rd", "", None, ' "x", y ', "\\", '"', "é,ß", " ", "\n", "\r", "''", "end\\"]
     rows = [(k, t, texts[-k - 1]) for k, t in enumerate(texts)]
     df = spark.createDataFrame(rows, T.StructType([T.StructField(n, t) for n, t in FIELDS]))
-    csv_files.write_csv(df.repartition(3), f"{scratch}/csv")
-    back = csv_files.read_csv_by_header(spark, f"{scratch}/csv", FIELDS)
+    csv_files.write_csv(df.repartition(3), f"{scratch}/a+b c%")
+    back = csv_files.read_csv_by_header(spark, f"{scratch}/a+b c%", FIELDS)
     assert sorted(back.collect(), key=lambda r: r.id) == rows
 
 
@@ -47,6 +49,31 @@ def test_encoded_values_equal_the_index_map(spark, odd_dir):
     assert all(r[f"{c}_index"] == codes[c, r[c]] for r in encoded for c in columns)
 
 
+@pytest.mark.parametrize("limit", [features.BROADCAST_BYTES, 0])
+def test_saved_codes_cover_nulls_and_new_values(spark, scratch, monkeypatch, limit):
+    monkeypatch.setattr(features, "BROADCAST_BYTES", limit)  # 0: every column is joined by a shuffle
+    seen = spark.createDataFrame([("b", None)] * 3 + [("c", None), ("a", None), (None, None)], "x string, y string")
+    features.fit_encoder(seen, ["x", "y"]).save(f"{scratch}/codes")
+    encoder = features.load_encoder(spark, f"{scratch}/codes", ["x", "y"])
+    new = spark.createDataFrame([("a", "a"), ("b", None), ("c", None), ("B", ""), (None, None)], "x string, y string")
+    found = encoder.transform(new).select("x", "x_index", "y_index").collect()
+    assert {tuple(r) for r in found} == {("b", 0, 0), ("a", 1, 0), ("c", 2, 0), ("B", 3, 0), (None, 3, 0)}
+    assert encoder.largest_category_count() == 4
+
+
+def test_every_feature_has_its_slot(spark, odd_dir):
+    prepared = prepare(spark.read.parquet(os.path.join(odd_dir, "card_txns.parquet")), keep=["txn_id"])
+    codes = {(r["column_name"], r["value"]): r["index"] for r in features.categorical_index_map(prepared).collect()}
+    names = [f.removesuffix("_index") for f in S.FEATURE_COLUMNS]
+    expected = [
+        (r["txn_id"], [codes[n, r[n]] if n in S.CATEGORICAL_COLUMNS else float(r[n]) for n in names], r["is_fraud"])
+        for r in prepared.collect()
+        if r["is_fraud"] is not None and all(r[n] is not None for n in names if n not in S.CATEGORICAL_COLUMNS)
+    ]
+    found = modeling.assemble_features(spark, odd_dir).collect()
+    assert expected and sorted(tuple(r) for r in found) == sorted(expected)
+
+
 def test_velocity_is_the_same_in_every_session_zone(spark):
     start = dt.datetime(2024, 3, 10, 1, 45)  # New York skips the hour from 2 to 3 that night
     times = [start + dt.timedelta(minutes=m) for m in (0, 40, 60, 75, 100, 161)]
