@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudscope import schema as S
@@ -47,6 +47,36 @@ def monthly_metrics(judged: DataFrame) -> DataFrame:
     return wide.select(*kept, *[F.when(F.col("labelled_count") > 0, F.col(m)).alias(m) for m in M.METRIC_NAMES]).orderBy("month")
 
 
+def label_waits(pending: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(day, open_count, labelled_count, labelled_share)``: how long labels take to arrive.
+
+    ``pending`` transactions wait from ``ingested_at`` to their first label in ``labels``, and are observed
+    until the last label of all. Of those still open at the start of a 24-hour ``day`` that was observed to
+    its end, ``labelled_count`` got their label on it; days without any are left out. ``labelled_share``
+    estimates how many have one by the end of the day, counting also those still waiting
+    (the Kaplan-Meier estimate).
+    """
+    first = labels.where("is_fraud IS NOT NULL").groupBy("txn_id").agg(F.min("labelled_at").alias("labelled_at"))
+    days = lambda until: F.floor(F.timestamp_diff("MICROSECOND", "ingested_at", until) / F.lit(86_400_000_000))
+    waits = pending.select("txn_id", "ingested_at").join(first, "txn_id", "left").select(
+        F.when(F.col("labelled_at").isNotNull(), F.greatest(days(F.col("labelled_at")), F.lit(0))).alias("wait"),
+        days(labels.agg(F.max("labelled_at")).scalar()).alias("observed"),
+    )
+    # One row per last day on which transactions were open: few rows, however many transactions.
+    ends = waits.groupBy(F.least("wait", F.col("observed") - 1).cast("int").alias("day")).agg(
+        F.count("*").alias("ended"), F.count_if(F.col("wait") < F.col("observed")).alias("labelled_count")
+    )
+    curve = ends.where("day >= 0").withColumn("open_count", F.sum("ended").over(Window.orderBy(F.desc("day"))))
+    waiting = F.product(1 - F.col("labelled_count") / F.col("open_count")).over(Window.orderBy("day"))
+    curve = curve.withColumn("labelled_share", 1 - waiting).where("labelled_count > 0")
+    return curve.select("day", "open_count", "labelled_count", "labelled_share").orderBy("day")
+
+
+def label_arrival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the labels of pending transactions take to arrive."""
+    return label_waits(pending_txns(spark, tables_dir), txn_late_labels(spark, tables_dir))
+
+
 def late_label_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the pending transactions, then judge the scores by the labels that came later.
 
@@ -87,3 +117,22 @@ def model_retraining_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         parts.append(values.select(F.lit(name).alias("model"), "metric", "value", *counts))
     write_table(parts[0].unionByName(parts[1]), join_path(out, "comparison"))
     return spark.read.parquet(join_path(out, "comparison"))
+
+
+LABEL_ARRIVAL_CURVE_SQL = """
+WITH w AS (
+  SELECT epoch_us(ingested_at) AS start, (SELECT epoch_us(max(labelled_at)) FROM txn_late_labels) AS observed,
+         (SELECT epoch_us(min(labelled_at)) FROM txn_late_labels l WHERE l.txn_id = p.txn_id AND is_fraud IS NOT NULL) AS labelled
+  FROM pending_txns p
+), days AS (
+  SELECT CAST(d AS INTEGER) AS day,
+         count(*) FILTER (WHERE start + (d + 1) * 86400000000 <= observed
+           AND (labelled IS NULL OR d = 0 OR labelled >= start + d * 86400000000)) AS open_count,
+         count(*) FILTER (WHERE start + (d + 1) * 86400000000 <= observed AND labelled < start + (d + 1) * 86400000000
+           AND (d = 0 OR labelled >= start + d * 86400000000)) AS labelled_count
+  FROM w, range(1000) r(d) GROUP BY d
+)
+SELECT day, open_count, labelled_count,
+       1 - product(1 - labelled_count / open_count) OVER (ORDER BY day) AS labelled_share
+FROM days WHERE labelled_count > 0 ORDER BY day
+"""

@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope import schema as S
-from fraudscope.operators import day_summaries, drift, history, linkage, profile, sessions, trends, typing_errors
+from fraudscope.operators import (
+    day_summaries,
+    drift,
+    fraud_patterns,
+    history,
+    isolation,
+    linkage,
+    linked_risk,
+    profile,
+    rate_periods,
+    sessions,
+    trends,
+    typing_errors,
+)
 from fraudscope.operators.prepare import prepare
 from fraudscope.operators.versions import latest_transaction_versions
 from fraudscope.session import run_folder
@@ -72,6 +85,26 @@ def customers_by_day_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return day_summaries.customers_in_ranges(spark.read.schema(summaries.schema).parquet(folder))
 
 
+def fraud_attribute_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of attributes that are more frequent in fraud than elsewhere."""
+    return fraud_patterns.fraud_attribute_patterns(card_txns(spark, tables_dir))
+
+
+def linked_fraud_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers' fraud risk, with what reaches them over shared cards and devices."""
+    return linked_risk.linked_fraud_risk(card_txns(spark, tables_dir))
+
+
+def fraud_rate_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant categories' histories, cut where their fraud rate changed."""
+    return rate_periods.fraud_rate_periods(card_txns(spark, tables_dir))
+
+
+def unusual_pending_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each pending transaction is among all of them."""
+    return isolation.unusual_transactions(pending_txns(spark, tables_dir))
+
+
 _CURRENT = "SELECT * FROM card_txns QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC) = 1"
 
 _PROFILED = {c: f'"{c}"' for c in S.FULL_RAW_COLUMNS if c != "velocity_1h"} | {
@@ -241,3 +274,29 @@ FROM (SELECT sum(h) OVER (ORDER BY v) AS upto_h, sum(p) OVER (ORDER BY v) AS upt
 
 
 PENDING_FEATURE_DRIFT_SQL = "\nUNION ALL\n".join(map(_drift_sql, _FEATURES))
+
+_ATTRIBUTE_VALUES = {c: c for c in fraud_patterns.ATTRIBUTES} | {
+    "distance_from_home": "CASE WHEN distance_from_home = 1 THEN 1 END",
+    "high_risk_merchant": "CASE WHEN high_risk_merchant THEN true END",
+}
+#: Counts every combination of attributes, once values that are too rare for any pattern are left out.
+FRAUD_ATTRIBUTE_PATTERNS_SQL = f"""
+WITH t AS (
+  SELECT is_fraud, {", ".join(f"{v} AS {c}" for c, v in _ATTRIBUTE_VALUES.items())}
+  FROM ({_CURRENT}) WHERE is_fraud IS NOT NULL
+), n AS (
+  SELECT count(*) AS txns, count(*) FILTER (WHERE is_fraud) AS frauds FROM t
+), kept AS (
+  SELECT is_fraud, {", ".join(f"CASE WHEN count(*) FILTER (WHERE is_fraud) OVER (PARTITION BY {c}) * 20 >= frauds THEN {c} END AS {c}" for c in _ATTRIBUTE_VALUES)}
+  FROM t, n
+), combined AS (
+  SELECT {", ".join(_ATTRIBUTE_VALUES)}, count(*) AS txns, count(*) FILTER (WHERE is_fraud) AS frauds FROM kept GROUP BY ALL
+), patterns AS (
+  SELECT {", ".join(_ATTRIBUTE_VALUES)}, CAST(sum(txns) AS BIGINT) AS txn_count, CAST(sum(frauds) AS BIGINT) AS fraud_count
+  FROM combined GROUP BY CUBE ({", ".join(_ATTRIBUTE_VALUES)})
+  HAVING sum(frauds) > 0 AND {" AND ".join(f"(grouping({c}) = 1 OR {c} IS NOT NULL)" for c in _ATTRIBUTE_VALUES)}
+)
+SELECT {", ".join(_ATTRIBUTE_VALUES)}, txn_count, fraud_count,
+       fraud_count / frauds AS support, (fraud_count / frauds) / (txn_count / txns) AS lift
+FROM patterns, n WHERE fraud_count * 20 >= frauds AND fraud_count * txns > txn_count * frauds
+"""
