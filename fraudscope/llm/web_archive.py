@@ -24,6 +24,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudscope.llm.storage import stored
 from fraudscope.llm.token_files import _filesystem
 from fraudscope.session import join_path
 
@@ -32,6 +33,8 @@ DIRECTORY = "first_key string, file string, offset long, length long"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 #: Index lines in a block, and slices in which pages of equal payload are joined with the first.
 BLOCK_LINES, SLICES = 1000, 16
+#: A record is read with those near it, and a task reads about so many bytes.
+RUN_BYTES, TASK_BYTES = 8 << 20, 64 << 20
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -206,6 +209,10 @@ def look_up(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame:
 
     blocks = urls.select("url").distinct().mapInArrow(find_blocks, "file string, offset long, length long, key string").distinct()
     places = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read_blocks, "file string, offset long, length long")
-    records = places.repartition("file", F.floor(F.col("offset") / (8 << 20))).sortWithinPartitions("file", "offset")
+    # Places are short, but the records that they stand for aren't: tasks are counted by the bytes to read.
+    places = stored(places, "record-places")
+    to_read = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, to_read // TASK_BYTES + 1)
+    records = places.repartition(tasks, "file", F.floor(F.col("offset") / RUN_BYTES)).sortWithinPartitions("file", "offset")
     pages = records.mapInArrow(read_records, RECORD)
     return pages.withColumn("url", F.url_decode("url"))
