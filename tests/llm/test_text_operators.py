@@ -123,6 +123,15 @@ def test_shared_lines_go_and_others_stay(spark):
     ]
 
 
+def test_shared_lines_of_rows_without_ids_and_with_clashing_names(spark, scratch):
+    rows = [(None, f"menu\nown {k}", 0, "x", 1) for k in range(10)] + [(5, "Footer", 0, "x", 1)] * 12
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, drop_high string, _row int")
+    found = corpus_pipeline.remove_shared_lines(spark, docs, scratch)
+    assert found.columns == docs.columns
+    expected = [(None, f"own {k}", 5, "x", 1) for k in range(10)] + [(5, "Footer", 6, "x", 1)] * 12
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_components_match_a_plain_search(spark):
     source = random.Random(5)
     links = [(source.randint(0, 300), source.randint(0, 300)) for _ in range(200)] + [(k, k + 1) for k in range(1000, 1060)] + [(7, 7), (None, 3)]
