@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from fraudscope.functions import columns as C
 from fraudscope.operators.velocity import HOUR_MICROS
 from fraudscope.operators.versions import latest_versions
+from fraudscope.session import run_folder
 
 
 def card_country_jumps(raw: DataFrame) -> DataFrame:
@@ -76,27 +78,55 @@ def customer_history_features(raw: DataFrame) -> DataFrame:
     the transaction's own currency, and whether its merchant, device or country is new to the
     customer. Without a customer or time all are null; a null merchant, device, country or
     currency makes its own feature null.
+
+    The current versions are stored once in the shared folder. What a customer's earlier hours add
+    comes as further rows into the group of each hour, so that the transactions are shuffled once.
     """
-    cols = ["txn_id", "ingested_at", "customer_id", "timestamp", "currency", "amount", "merchant", "device", "country"]
+    things = ["merchant", "device", "country"]
+    cols = ["txn_id", "ingested_at", "customer_id", "timestamp", "currency", "amount", *things]
     current = latest_versions(raw.select(*cols)).withColumn("pos", C.wall_clock_micros("timestamp"))
-    # A transaction without a time is in nobody's history, so its amount is left out.
-    current = current.withColumn("exact", F.when(F.col("pos").isNotNull(), C.exact_amount("amount")))
-    current = current.withColumn("hour", F.floor(F.col("pos") / HOUR_MICROS))
-    current = current.drop("ingested_at", "timestamp", "amount")
-
-    rows = _with_totals_before(current, ["customer_id"], {"earlier": (F.count, "pos", _added), "last": (F.max, "pos", F.greatest)})
-    rows = _with_totals_before(rows, ["customer_id", "currency"], {"spent": (F.sum, "exact", _added), "amounts": (F.count, "exact", _added)})
-    for c in ["merchant", "device", "country"]:
-        first = current.groupBy("customer_id", c).agg(F.min("pos").alias(f"first_{c}"))
-        rows = rows.join(first, ["customer_id", c], "left")
-
+    current = current.select("txn_id", "customer_id", "pos", "currency", C.exact_amount("amount").alias("exact"), *things)
+    folder = run_folder(raw.sparkSession, "customer-history")
+    current.write.parquet(folder)
+    current = raw.sparkSession.read.schema(current.schema).parquet(folder).withColumn("hour", F.floor(F.col("pos") / HOUR_MICROS))
+
+    dated = current.dropna(subset=["customer_id", "pos"])
+    per_hour = dated.groupBy("customer_id", "hour", "currency").agg(
+        F.count("*").alias("n"), F.max("pos").alias("latest"), F.sum("exact").alias("sum"), F.count("exact").alias("amounts")
+    )
+    hours_before = Window.partitionBy("customer_id").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    in_currency = Window.partitionBy("customer_id", "currency").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    rows = current.unionByName(
+        per_hour.select(
+            "customer_id", "hour", "currency",
+            F.sum("n").over(hours_before).alias("n_carried"), F.max("latest").over(hours_before).alias("latest_carried"),
+            F.sum("sum").over(in_currency).alias("sum_carried"), F.sum("amounts").over(in_currency).alias("amounts_carried"),
+        ),
+        allowMissingColumns=True,
+    )
+    for c in things:
+        first = dated.dropna(subset=[c]).groupBy("customer_id", c).agg(F.min("pos").alias(f"first_{c}"))
+        rows = rows.unionByName(first.withColumn("hour", F.floor(F.col(f"first_{c}") / HOUR_MICROS)), allowMissingColumns=True)
+
+    # Rows without a position, which carry the earlier hours, come first in their group.
+    def earlier(*keys: str) -> WindowSpec:
+        return Window.partitionBy("customer_id", "hour", *keys).orderBy("pos").rangeBetween(Window.unboundedPreceding, -1)
+
+    found = rows.repartition("customer_id", "hour").select(
+        "*",
+        _added(F.max("n_carried").over(earlier()), F.count("pos").over(earlier())).alias("count"),
+        F.greatest(F.max("latest_carried").over(earlier()), F.max("pos").over(earlier())).alias("last"),
+        _added(F.max("sum_carried").over(earlier("currency")), F.sum("exact").over(earlier("currency"))).alias("spent"),
+        _added(F.max("amounts_carried").over(earlier("currency")), F.count("exact").over(earlier("currency"))).alias("amounts"),
+        *[F.max(f"first_{c}").over(Window.partitionBy("customer_id", "hour", c)).alias(f"{c}_from") for c in things],
+    )
     known = F.col("customer_id").isNotNull() & F.col("pos").isNotNull()
-    return rows.select(
+    return found.where("txn_id IS NOT NULL").select(
         "txn_id",
-        F.when(known, F.col("earlier")).alias("prior_count"),
+        F.when(known, F.col("count")).alias("prior_count"),
         F.when(known, (F.col("pos") - F.col("last")) / 1_000_000).alias("seconds_since_previous"),
         F.when(known & F.col("currency").isNotNull(), F.try_divide(F.col("spent").cast("double"), F.col("amounts"))).alias("prior_mean_amount"),
-        *[F.when(known & F.col(c).isNotNull(), F.col(f"first_{c}") >= F.col("pos")).alias(f"new_{c}") for c in ["merchant", "device", "country"]],
+        *[F.when(known & F.col(c).isNotNull(), F.coalesce(F.col(f"{c}_from") == F.col("pos"), F.lit(False))).alias(f"new_{c}") for c in things],
     )
 
 

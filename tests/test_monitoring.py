@@ -103,3 +103,21 @@ def test_scheduled_compaction_changes_no_result(spark, scratch):
         assert not versioned.apply_batch(spark, scratch, batch, epoch, "k", "v")
         versioned.compact_every(spark, scratch, epoch, "k", "v", batches=2)
     assert sorted(map(tuple, versioned.read_current(spark, scratch, "k", "v").collect())) == [(k, k) for k in range(5)]
+
+
+def test_customer_history_moves_each_transaction_once(spark):
+    hour = dt.datetime(2024, 3, 1, 10)
+    rows = [
+        (1, "c", hour, "EUR", 10.0, "m"), (2, "c", hour, "EUR", 20.0, "m"),  # the same instant: not in each other's history
+        (3, "c", hour + dt.timedelta(minutes=5), "EUR", None, "m"), (4, "c", hour + dt.timedelta(hours=3), "USD", 7.0, "n"),
+        (5, "c", hour + dt.timedelta(hours=4), "EUR", 1.0, None), (6, None, hour, "EUR", 5.0, "m"), (7, "c", None, "EUR", 5.0, "m"),
+    ]
+    raw = spark.createDataFrame(rows, "txn_id long, customer_id string, timestamp timestamp_ntz, currency string, amount double, merchant string")
+    raw = raw.withColumns({"ingested_at": F.current_timestamp(), "device": F.lit("d"), "country": F.lit(None).cast("string")})
+    found = history.customer_history_features(raw)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()  # a join would shuffle all columns again
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 0, None, None, True, True, None), (2, 0, None, None, True, True, None),
+        (3, 2, 300.0, 15.0, False, False, None), (4, 3, 10500.0, None, True, False, None),
+        (5, 4, 3600.0, 15.0, None, False, None), (6, None, None, None, None, None, None), (7, None, None, None, None, None, None),
+    ]
