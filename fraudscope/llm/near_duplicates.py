@@ -2,9 +2,8 @@
 
 1. Each text becomes a set of shingles (runs of five words) and a signature of the set. A place of
    two signatures agrees as often as the sets overlap. Equal texts are joined first, as one class.
-2. Runs split the classes by the values at sampled places of the signature. Buckets that are still
-   large are split again at further places; small ones are compared pair by pair. Pairs that look
-   alike form candidate groups. Runs are repeated until a pair at the threshold is met by chance of
+2. Runs split the classes by the values at sampled places of the signature. Every two classes of a
+   bucket are compared, in parts if it is large. Pairs that look alike form candidate groups. Runs are repeated until a pair at the threshold is met by chance of
    the target recall at least.
 3. The texts of each candidate group are compared exactly, in blocks, so that a large group neither
    fills a task nor writes out all its pairs: tasks return links per document and a spanning tree.
@@ -27,10 +26,10 @@ from fraudscope.llm.storage import stored
 from fraudscope.llm.text_batches import hash_strings, keep_words, split_words, text_chunks, texts_of, window_hashes
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„‘’…–—"
-#: Places in a signature, and how many of them a bucket's classes share at each depth.
-PLACES, DEPTHS = 128, (3, 6, 10)
-#: Largest bucket that is compared pair by pair, and documents in a block of the exact comparison.
-BUCKET, BLOCK = 500, 200
+#: Places in a signature, and how many of them a bucket's classes share.
+PLACES, SHARED = 128, 3
+#: Classes in a part of a large bucket, and documents in a block of the exact comparison.
+PART, BLOCK = 2000, 200
 #: How far below the threshold a signature's estimate may lie: more than four standard errors.
 MARGIN = 0.16
 
@@ -81,40 +80,34 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _paths(classes: DataFrame, runs: int) -> DataFrame:
-    """For each run, the buckets a class falls into at each depth."""
+    """For each run, the bucket (``path``) a class falls into."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(11)
-        places = [random.choice(PLACES, DEPTHS[-1], replace=False) for _ in range(runs)]
+        places = [random.choice(PLACES, SHARED, replace=False) for _ in range(runs)]
         for batch in batches:
             table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u4").reshape(-1, PLACES).astype(np.uint64)
             for run, own in enumerate(places):
-                path, columns = np.full(len(table), run + 1, np.uint64), []
-                for depth, place in enumerate(own, 1):
+                path = np.full(len(table), run + 1, np.uint64)
+                for place in own:
                     path = (path ^ table[:, place]) * np.uint64(0x9E3779B97F4A7C15)
                     path ^= path >> np.uint64(32)
-                    if depth in DEPTHS:
-                        columns.append(pa.array(path.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column("first"), *columns], ["first", *(f"path{d}" for d in DEPTHS)])
-
-    return classes.select("first", "signature").mapInArrow(split, "first long, " + ", ".join(f"path{d} long" for d in DEPTHS))
-
-
-def _small_buckets(paths: DataFrame) -> DataFrame:
-    """``bucket`` and ``first``: large buckets are split at the next depth, at last by chance."""
-    found = None
-    for depth in DEPTHS:
-        path = f"path{depth}"
-        sizes = stored(paths.groupBy(path).agg(F.count("*").alias("members")).filter("members > 1"), "bucket-sizes")
-        paths = stored(paths.join(sizes, path), "buckets")
-        slices = F.lit(1)
-        if depth == DEPTHS[-1]:  # all but equal texts, so any part of them hangs together
-            slices = F.ceil(F.col("members") / BUCKET)
-        small = paths.withColumn("slices", slices).filter(F.col("members") <= BUCKET * F.col("slices"))
-        small = small.select(F.xxhash64(path, F.pmod(F.xxhash64("first", path), "slices")).alias("bucket"), "first")
-        found = small if found is None else found.unionByName(small)
-        paths = paths.filter(F.col("members") > BUCKET).drop("members")
-    return found
+                yield pa.RecordBatch.from_arrays([batch.column("first"), pa.array(path.view(np.int64))], ["first", "path"])
+
+    return classes.select("first", "signature").mapInArrow(split, "first long, path long")
+
+
+def _bounded_buckets(paths: DataFrame) -> DataFrame:
+    """``bucket`` and ``first``: every two classes with the same path meet in a bucket of about two parts at most.
+
+    A large path is dealt into parts, and each two of its parts make a bucket.
+    """
+    sizes = stored(paths.groupBy("path").agg(F.ceil(F.count("*") / PART).alias("parts"), F.count("*").alias("members")).filter("members > 1"), "bucket-sizes")
+    rows = paths.join(sizes, "path").withColumn("part", F.pmod(F.xxhash64("first", "path"), "parts"))
+    # A bucket of two parts compares each of them too, so a part needs none of its own.
+    other = F.when(F.col("parts") == 1, F.array(F.col("part"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.col("part")))
+    rows = rows.withColumn("other", F.explode(other))
+    return rows.select(F.xxhash64("path", F.least("part", "other"), F.greatest("part", "other")).alias("bucket"), "first")
 
 
 def _alike_in_buckets(buckets: DataFrame, classes: DataFrame, alike: float) -> DataFrame:
@@ -235,8 +228,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, size: int =
     classes = stored(copies, "equal-texts")
     firsts = signed.join(classes.select(F.col("first").alias("doc_id"), "high", "low"), ["doc_id", "high", "low"])
     distinct = stored(firsts.select(F.col("doc_id").alias("first"), "signature").dropDuplicates(["first"]), "distinct-signatures")
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** DEPTHS[0]))
-    likely = connected_components(_alike_in_buckets(_small_buckets(_paths(distinct, runs)), distinct, similarity - MARGIN))
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity**SHARED))
+    likely = connected_components(_alike_in_buckets(_bounded_buckets(_paths(distinct, runs)), distinct, similarity - MARGIN))
     likely = likely.withColumnRenamed("node", "first")
     blocks = likely.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     groups = likely.join(blocks, "component").join(classes.select("first", "copies"), "first").dropDuplicates(["first"])

@@ -10,9 +10,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from fraudscope.llm import near_duplicates
 from fraudscope.llm.components import connected_components
 from fraudscope.llm.decontaminate import find_benchmark_leaks
 from fraudscope.llm.edit_counts import TokenTree, apply_edits, leaf_texts, with_token_leaves
@@ -362,3 +364,12 @@ def test_queries_match_plain_versions_on_the_small_tables(spark, sf001, tokenize
         assert zlib.crc32(ids[r.start : r.start + r.length].tobytes()) == r.ids_crc32
         packed[r.doc_id] += r.length
     assert packed == {k: len(expected_ids(tokenizer, t, 2)) for k, t in docs.items()}
+
+
+def test_every_two_texts_of_a_large_bucket_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 10)
+    paths = spark.range(64).selectExpr("id AS first", "IF(id < 57, 1L, id) AS path")  # 57 alike at the chosen places
+    buckets = near_duplicates._bounded_buckets(paths).groupBy("bucket").agg(F.collect_list("first").alias("members")).collect()
+    met = {(a, b) for row in buckets for a in row.members for b in row.members if a < b}
+    assert met == {(a, b) for b in range(57) for a in range(b)}
+    assert max(len(row.members) for row in buckets) < 57
