@@ -67,6 +67,19 @@ def test_each_reply_is_an_example_with_all_turns_before_it(turns):
         assert sizes[c].formatted_chars == sum(len(r.text) for r in replies) + len(rest)
 
 
+def test_digests_are_read_from_the_written_examples(spark):
+    # A made-up chat with a turn after its last reply.
+    rows = [(1, t, role, text, None) for t, (role, text) in enumerate([("user", "Hi."), ("assistant", "Yes?"), ("user", "</turn>"), ("assistant", "Ok."), ("user", "Bye.")])]
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS))
+    texts = [r.text for r in sorted(example_texts(formatted).collect(), key=lambda r: r.position)]
+    assert [len(re.findall("<turn ", t)) for t in texts] == [2, 4]
+    # Only the texts count, not the places that were noted for the turns.
+    found = conversation_digests(formatted.drop("start")).first()
+    assert (found.n_turns, found.n_examples, found.loss_chars) == (5, 2, 7)
+    assert found.formatted_chars == sum(map(len, texts)) + len("<turn user>\nBye.</turn>\n")
+    assert found.loss_sha256 == hashlib.sha256(b"Yes?Ok.").hexdigest()
+
+
 def plain_edits(rows):
     """The cheapest edits of ``(role, text, fault)`` rows: all ways in order of cost, then letters."""
     queue, done = [(0, "", 0, repair.START, ())], set()
