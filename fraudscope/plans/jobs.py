@@ -98,12 +98,12 @@ def single_file_export_job(spark: SparkSession, input_path: str, out_dir: str, f
     """Prepare raw transactions afresh and deliver them as one headered CSV file.
 
     Replaces what ``out_dir`` held. Returns ``(data_files, header, record_count)`` as read back.
-    One task writes the file, as a single file demands; consumers who take several should get
-    ``write_prepared``'s parallel files.
+    One task writes the file, as a single file demands, and many read it back; consumers who take
+    several files should get ``write_prepared``'s parallel ones.
     """
     write_prepared(load_prepared(spark, input_path, mode=2, fmt=fmt), out_dir, single_file=True)
     written = spark.read.text(out_dir)
-    row = (len(written.inputFiles()), written.first()[0], csv_files.read_prepared(spark, out_dir).count())
+    row = (len(written.inputFiles()), written.first()[0], csv_files.count_records(spark, out_dir))
     return spark.createDataFrame([row], "data_files int, header string, record_count bigint")
 
 

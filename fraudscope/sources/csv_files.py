@@ -8,9 +8,11 @@ microsecond, so a written table reads back unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,6 +133,37 @@ def read_prepared(
     return read_csv_by_header(spark, path, fields, required=[n for n, _ in fields])
 
 
+def _record_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block of a file: its number of quotes, and of records that end in it if it starts outside or inside of quotes."""
+    blocks: dict[int, np.ndarray] = {}
+    for batch in batches:
+        starts, quotes, filled = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        for start in np.unique(starts):
+            own = starts == start
+            found = blocks.setdefault(int(start), np.zeros(3, "int64"))
+            before = found[0] + np.cumsum(quotes[own])  # a line break is text after an odd number of quotes
+            found += [quotes[own].sum(), *np.bincount(before[filled[own]] % 2, minlength=2)]
+    rows = [{"start": start, "quotes": q, "outside": o, "inside": i} for start, (q, o, i) in blocks.items()]
+    yield pa.RecordBatch.from_pylist(rows, pa.schema([(n, pa.int64()) for n in ("start", "quotes", "outside", "inside")]))
+
+
+def count_records(spark: SparkSession, path: str) -> int:
+    """Records below the header of the one CSV file at ``path``, a file or its folder.
+
+    Fields may hold line breaks. The blocks of the file are read in parallel, and only their counts
+    are brought together in order.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = lines.select("_metadata.file_block_start", quotes.cast("long").alias("quotes"), (F.col("value") != "").alias("filled"))
+    blocks = lines.mapInArrow(_record_ends, "start long, quotes long, outside long, inside long").collect()
+    records = quoted = 0
+    for block in sorted(blocks, key=lambda b: b.start):
+        records += block.inside if quoted else block.outside
+        quoted = (quoted + block.quotes) % 2
+    return max(records - 1, 0)
+
+
 def csv_writer(df: DataFrame, single_file: bool = False):
     out = df.repartition(1) if single_file else df  # only the writing is left to one task
     return (

@@ -25,6 +25,20 @@ def test_text_survives_a_csv_round_trip(spark, scratch):
     assert sorted(back.collect(), key=lambda r: r.id) == rows
 
 
+def test_records_are_counted_in_many_blocks_of_one_file(spark, scratch):
+    texts = ["a\nb", "\n\n", 'say "x"\n', '"', "", None, "c\rd", "plain", '""\n"'] * 40
+    df = spark.createDataFrame([(k, t, texts[-k - 1]) for k, t in enumerate(texts)], T.StructType([T.StructField(n, t) for n, t in FIELDS]))
+    csv_files.write_csv(df, scratch, single_file=True)
+    name, old = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("64b", "1000b", old):
+        spark.conf.set(name, size)
+        try:
+            assert size == old or spark.read.text(scratch).rdd.getNumPartitions() > 1
+            assert csv_files.count_records(spark, scratch) == len(texts)
+        finally:
+            spark.conf.set(name, old)
+
+
 def test_files_may_order_their_columns_differently(spark, scratch):
     for name, text in {"a.csv": "id,name,city\n1,Ann,Rome\n", "b.csv": "city,id,more,name\nOslo,2,x,Bo\n"}.items():
         with open(os.path.join(scratch, name), "w") as f:
