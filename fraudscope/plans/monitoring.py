@@ -291,10 +291,13 @@ WITH t AS (
   FROM t, n
 ), combined AS (
   SELECT {", ".join(_ATTRIBUTE_VALUES)}, count(*) AS txns, count(*) FILTER (WHERE is_fraud) AS frauds FROM kept GROUP BY ALL
+), chosen AS (
+  SELECT {", ".join(f"CASE WHEN chosen & {1 << k} > 0 THEN {c} END AS {c}" for k, c in enumerate(_ATTRIBUTE_VALUES))}, txns, frauds
+  FROM combined, (SELECT unnest(range(1, {1 << len(_ATTRIBUTE_VALUES)})) AS chosen)
+  WHERE chosen & ({" + ".join(f"CASE WHEN {c} IS NULL THEN {1 << k} ELSE 0 END" for k, c in enumerate(_ATTRIBUTE_VALUES))}) = 0
 ), patterns AS (
   SELECT {", ".join(_ATTRIBUTE_VALUES)}, CAST(sum(txns) AS BIGINT) AS txn_count, CAST(sum(frauds) AS BIGINT) AS fraud_count
-  FROM combined GROUP BY CUBE ({", ".join(_ATTRIBUTE_VALUES)})
-  HAVING sum(frauds) > 0 AND {" AND ".join(f"(grouping({c}) = 1 OR {c} IS NOT NULL)" for c in _ATTRIBUTE_VALUES)}
+  FROM chosen GROUP BY {", ".join(_ATTRIBUTE_VALUES)}
 )
 SELECT {", ".join(_ATTRIBUTE_VALUES)}, txn_count, fraud_count,
        fraud_count / frauds AS support, (fraud_count / frauds) / (txn_count / txns) AS lift
